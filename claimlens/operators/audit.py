@@ -48,11 +48,14 @@ REPORT_COLUMNS = [
 ]
 
 
-def normalize_ledger(ledger: DataFrame, entity_num: int | None = None) -> DataFrame:
+def normalize_ledger(
+    ledger: DataFrame, entity_num: int | None = None, extra: list[str] | None = None
+) -> DataFrame:
     """The audit base: trimmed keys, sentinels, numeric rank and amount text.
 
     Rows whose debtor or claim number is blank after trimming spaces are
     dropped. The optional entity filter is applied first, so it reaches the scan.
+    `extra` ledger columns are carried along unchanged.
     """
     if entity_num is not None:
         ledger = ledger.where(F.col("entity_num") == F.lit(entity_num))
@@ -76,6 +79,7 @@ def normalize_ledger(ledger: DataFrame, entity_num: int | None = None) -> DataFr
         ).alias("amount_text"),
         "page_no",
         "row_pos",
+        *(extra or []),
     )
 
 
