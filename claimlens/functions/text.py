@@ -41,13 +41,18 @@ def digits_to_bigint(c: Column | str) -> Column:
     return blank_to_null(digits).try_cast("bigint")
 
 
+# Characters dropped from money text before it is read: ASCII whitespace,
+# no-break spaces and the thousands dot. The class reads the same in Java and RE2.
+AMOUNT_NOISE = r"[\s\x{00A0}\x{2007}\x{202F}.]"
+
+
 def parse_amount(c: Column | str) -> Column:
     """Money text such as 'R$ 1.234,56' as decimal(18,2); NULL when it does not parse.
 
     'R$', whitespace and thousands dots are removed and the comma read as the
     decimal point. Anything that is not then a plain decimal number gives NULL.
     """
-    s = F.regexp_replace(F.replace(col_of(c), F.lit("R$"), F.lit("")), r"(?U)[\s.]", "")
+    s = F.regexp_replace(F.replace(col_of(c), F.lit("R$"), F.lit("")), AMOUNT_NOISE, "")
     s = F.replace(s, F.lit(","), F.lit("."))
     return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), s.try_cast("decimal(18,2)"))
 

@@ -258,6 +258,7 @@ def grid_rows_with_flags(parsed_lists: DataFrame) -> DataFrame:
         "entity_num",
         "page_no",
         "captured_at",
+        F.filter("headers_raw", lambda h: h != F.lit("")).alias("headers"),
         F.posexplode("grid_rows").alias("row_idx", "r"),
     ).select(
         "snapshot_id",
@@ -270,6 +271,7 @@ def grid_rows_with_flags(parsed_lists: DataFrame) -> DataFrame:
         F.col("r.has_expander").alias("has_expander"),
         F.col("r.has_detail_button").alias("has_detail_button"),
         "captured_at",
+        "headers",
     )
 
 

@@ -1,9 +1,10 @@
 """Reshaping extracted parts into fields, all with native array and map expressions.
 
 Last-wins semantics over ragged arrays are written so that no expression can
-throw on duplicate keys or short rows: entries are filtered to their last
-occurrence before a map is built, and cells are read with `get`, which gives
-NULL past the end.
+throw on duplicate keys or short rows: maps are built by a fold that replaces
+a key instead of adding it twice, and cells are read with `get`, which gives
+NULL past the end. Expensive intermediate arrays are bound to columns before
+several expressions read them, so Spark evaluates them once per row.
 """
 
 from __future__ import annotations
@@ -16,13 +17,20 @@ from claimlens.functions.text import ustrip
 
 
 def _last_wins_map(entries: Column) -> Column:
-    """Map from an array of (key, value) structs, keeping each key's last entry."""
-    indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
-    kept = F.filter(
-        indexed,
-        lambda e: ~F.exists(indexed, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])),
+    """Map from an array of (key, value) structs, keeping each key's last entry.
+
+    A single fold over the entries: each step drops the key from the map built
+    so far and appends it again, so duplicates never meet in map_concat and the
+    entries expression is evaluated once.
+    """
+    empty = F.create_map().cast("map<string,string>")
+    return F.aggregate(
+        entries,
+        empty,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])
+        ),
     )
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
 
 
 def labelled_pairs(text: Column) -> Column:
@@ -74,12 +82,15 @@ def parse_subtable_pairs(subtables: DataFrame) -> DataFrame:
     return subtables.select("snapshot_id", F.explode(subtable_pair_map(F.col("rows"))).alias("key", "value"))
 
 
-def flattened_subtable(headers: Column, rows: Column) -> Column:
-    """struct(has_subtable, fields map, sub_rows_text) for one subtable."""
+def flattened_subtable(headers: Column, rows: Column, pairs: Column | None = None) -> Column:
+    """struct(has_subtable, fields map, sub_rows_text) for one subtable.
+
+    `pairs` may pass subtable_pairs(rows) already bound to a column.
+    """
     rows = F.coalesce(rows, F.array().cast("array<array<string>>"))
     headers = F.coalesce(headers, F.array().cast("array<string>"))
     prefix = F.lit(layout.SUBTABLE_PREFIX)
-    pairs = subtable_pairs(rows)
+    pairs = subtable_pairs(rows) if pairs is None else pairs
     from_pairs = F.transform(pairs, lambda p: F.struct(F.concat(prefix, p["key"]).alias("key"), p["value"].alias("value")))
     from_headers = F.transform(
         headers,
@@ -105,10 +116,20 @@ def flattened_subtable(headers: Column, rows: Column) -> Column:
     )
 
 
+def with_flat_subtable(df: DataFrame, headers: str, rows: str, out: str) -> DataFrame:
+    """Add column `out` = flattened_subtable(headers, rows), computing the pairs once.
+
+    The pairs feed three branches; binding them to a column first keeps Spark
+    from rebuilding them for each reference.
+    """
+    pairs = f"_{out}_pairs"
+    return df.withColumn(pairs, subtable_pairs(F.col(rows))).withColumn(
+        out, flattened_subtable(F.col(headers), F.col(rows), F.col(pairs))
+    ).drop(pairs)
+
+
 def flatten_subtables(subtables: DataFrame) -> DataFrame:
-    return subtables.select(
-        "snapshot_id", flattened_subtable(F.col("headers"), F.col("rows")).alias("f")
-    ).select("snapshot_id", "f.*")
+    return with_flat_subtable(subtables, "headers", "rows", "f").select("snapshot_id", "f.*")
 
 
 def bound_cells(headers: Column, cells: Column) -> Column:

@@ -115,7 +115,7 @@ def bind_cells_to_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed(spark, tables_dir, ("list",))
+    p = parsed_materialized(spark, tables_dir, ("list",))
     return ingest.numbered_rows(p).select(
         "capture_id", "entity_num", "row_pos", "page_no", "row_idx", "record_no", "snapshot_id"
     )
@@ -170,9 +170,10 @@ def rows_after_checkpoint(spark: SparkSession, tables_dir: str, capture_id: int
     resume = progress.resume_points(read_table(spark, tables_dir, "claim_ledger")).select(
         "entity_num", "resume_page", "resume_row"
     )
-    rows = extract.extract_grid_rows(
-        parsed(spark, tables_dir, ("list",)).where(F.col("capture_id") == F.lit(capture_id))
+    caps = read_table(spark, tables_dir, "page_captures").where(
+        (F.col("kind") == "list") & (F.col("capture_id") == F.lit(capture_id))
     )
+    rows = extract.extract_grid_rows(extract.parse_captures(caps))
     keep = (
         F.col("resume_page").isNull()
         | (F.col("page_no") > F.col("resume_page"))
@@ -503,3 +504,130 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             "c.new_value",
         )
     )
+
+
+# ---- claims across crawls ----------------------------------------------------------
+
+
+def _snapshots_and_ends(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    from claimlens.operators import history
+
+    p = parsed_materialized(spark, tables_dir)
+    snaps = storage.materialize(history.claim_snapshots(ingest.ledger_rows(p, number=False)))
+    ends = extract.detect_last_page(p).where(F.col("reached_end")).select("capture_id", "entity_num")
+    return snaps, ends
+
+
+def merge_current_claims(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every crawl, in capture order, into a current-claims table.
+
+    Each merge reads the previous state and writes a new version of the table
+    under `target`; the crawl list is the (small) set of capture ids.
+    """
+    from claimlens.operators import history
+
+    snaps, ends = _snapshots_and_ends(spark, tables_dir)
+    out = target or storage.new_work_dir(spark, "current_claims")
+    state = history.empty_state(spark)
+    captures = [r[0] for r in snaps.select("capture_id").distinct().orderBy("capture_id").collect()]
+    for i, c in enumerate(captures):
+        merged = history.merge_capture(state, snaps, ends.where(F.col("capture_id") == c), c)
+        path = f"{out}/v{i:05d}"
+        merged.write.parquet(path)
+        state = spark.read.parquet(path)
+    return state.select(*history.STATE_COLUMNS)
+
+
+def claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from claimlens.operators import history
+
+    snaps, _ = _snapshots_and_ends(spark, tables_dir)
+    return history.claim_history(snaps)
+
+
+def capture_diff(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2) -> DataFrame:
+    from claimlens.operators import history
+
+    snaps, ends = _snapshots_and_ends(spark, tables_dir)
+    return history.capture_diff(snaps, ends, a, b)
+
+
+def queue_rank_movement(spark: SparkSession, tables_dir: str, a: int = 1, b: int = 2) -> DataFrame:
+    from claimlens.operators import history
+
+    snaps, ends = _snapshots_and_ends(spark, tables_dir)
+    return history.queue_rank_movement(snaps, ends, a, b)
+
+
+def rank_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from claimlens.operators import history
+
+    p = parsed_materialized(spark, tables_dir)
+    rows = ingest.numbered_rows(p).select(*ingest.SLOT_KEY, "page_no")
+    subs = ingest.latest_subtables(p)
+    raw = ustrip(F.try_element_at(F.col("sub.fields"), F.lit(layout.QUEUE_RANK_KEY)))
+    ranked = rows.join(subs, ingest.SLOT_KEY).select(
+        *ingest.SLOT_KEY,
+        "page_no",
+        F.when(raw.rlike("^[0-9]+$"), raw.try_cast("bigint")).alias("rank"),
+    ).where(F.col("rank").isNotNull())
+    return history.rank_order_violations(ranked)
+
+
+# ---- declared totals from footers --------------------------------------------------
+
+
+def footer_readings(p: DataFrame, missing: str = "skip") -> DataFrame:
+    """One declared-total reading per (entity, crawl), from its lowest usable list page."""
+    pages = extract.usable_list_pages(p).select(
+        "capture_id",
+        "entity_num",
+        F.struct(
+            F.col("entity_num"),
+            *[c for c in extract.profile_columns() if c is not None],
+            extract.declared_total(
+                F.when(extract._check("footer")["rank"].isNotNull(), extract._check("footer")["value"])
+            ).alias("declared_total"),
+            F.col("captured_at").alias("extracted_at"),
+            F.col("snapshot_id"),
+        ).alias("r"),
+        extract.first_page_order().alias("o"),
+    )
+    first = pages.groupBy("capture_id", "entity_num").agg(F.min_by("r", "o").alias("r")).select("r.*")
+    readings = first.select(
+        "entity_num",
+        "principal_debtor",
+        "debtor",
+        "declared_total",
+        "extracted_at",
+        F.lit(None).cast("string").alias("worker_id"),
+        "snapshot_id",
+    )
+    if missing == "zero":
+        return readings.withColumn("declared_total", F.coalesce("declared_total", F.lit(0).cast("bigint")))
+    if missing == "skip":
+        return readings.where(F.col("declared_total").isNotNull())
+    raise ValueError("missing must be 'skip' or 'zero'")
+
+
+def validate_declared_totals(
+    spark: SparkSession, tables_dir: str, missing: str = "skip", log_dir: str | None = None
+) -> DataFrame:
+    """Read footer totals, append them to a declared-totals log, publish the latest per entity.
+
+    New readings get sequence numbers after the log's last one (offset by the
+    capture's snapshot id), so among equal times a footer reading wins.
+    """
+    from claimlens.operators import totals
+
+    log = read_table(spark, tables_dir, "declared_totals_log")
+    out = log_dir or storage.new_work_dir(spark, "declared_totals_log")
+    log.write.parquet(out)
+    last_seq = log.agg(F.max("seq")).head()[0] or 0
+    readings = footer_readings(parsed(spark, tables_dir, ("list",)), missing).select(
+        (F.lit(last_seq) + F.col("snapshot_id")).cast("bigint").alias("seq"),
+        "entity_num", "principal_debtor", "debtor", "declared_total", "extracted_at", "worker_id",
+    )
+    readings.write.mode("append").parquet(out)
+    merged = spark.read.schema(log.schema).parquet(out)
+    return totals.upsert_declared_totals(merged, "skip").select(*totals.TOTALS_COLUMNS[:-1])

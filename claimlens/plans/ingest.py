@@ -61,10 +61,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def kept_grid_rows(parsed: DataFrame) -> DataFrame:
-    """One grid row per slot: the one on the latest captured list page."""
-    rows = extract.grid_rows_with_flags(parsed).join(
-        extract.extract_grid_headers(parsed).select("snapshot_id", "headers"), "snapshot_id", "left"
-    )
+    """One grid row per slot: the one on the latest captured list page, with its page's headers."""
+    rows = extract.grid_rows_with_flags(parsed)
     value = F.struct("page_no", "row_idx", "snapshot_id", "captured_at", "cells", "headers")
     return latest(rows, SLOT_KEY, value).select(*SLOT_KEY, "v.*")
 
@@ -82,17 +80,22 @@ def _usable_fragments(parsed: DataFrame, kind: str, found: str) -> DataFrame:
 
 
 def latest_subtables(parsed: DataFrame) -> DataFrame:
+    """The latest usable subtable of each slot, flattened (only the winner is flattened)."""
     subs = _usable_fragments(parsed, "subtable", "container_rank")
-    flat = reshape.flattened_subtable(F.col("sub_headers"), F.col("sub_rows"))
-    return latest(subs, SLOT_KEY, F.struct(flat.alias("flat"), F.size("sub_rows").alias("n_rows"))).select(
-        *SLOT_KEY, F.col("v.flat").alias("sub"), F.col("v.n_rows").alias("sub_n_rows")
+    won = latest(subs, SLOT_KEY, F.struct("sub_headers", "sub_rows")).select(*SLOT_KEY, "v.*")
+    return reshape.with_flat_subtable(won, "sub_headers", "sub_rows", "sub").select(
+        *SLOT_KEY, "sub", F.size("sub_rows").alias("sub_n_rows")
     )
 
 
 def latest_details(parsed: DataFrame) -> DataFrame:
+    """The latest usable detail panel of each slot, with its labelled fields as a map."""
     dets = _usable_fragments(parsed, "detail", "panel_rank")
     return latest(dets, SLOT_KEY, F.struct("detail_text", "beneficiaries")).select(
-        *SLOT_KEY, F.col("v.detail_text").alias("detail_text"), F.col("v.beneficiaries").alias("beneficiaries")
+        *SLOT_KEY,
+        F.col("v.detail_text").alias("detail_text"),
+        F.col("v.beneficiaries").alias("beneficiaries"),
+        reshape.detail_field_map(F.col("v.detail_text")).alias("details"),
     )
 
 
@@ -117,9 +120,9 @@ def consolidate(rows: DataFrame) -> DataFrame:
     detail fields (whose status overwrites the grid's, even when blank), then
     beneficiaries.
     """
-    grid = reshape.bound_cells(F.coalesce("headers", F.array().cast("array<string>")), F.col("cells"))
+    grid = F.col("grid")
     sub_fields = F.coalesce(F.col("sub.fields"), F.create_map().cast("map<string,string>"))
-    details = reshape.detail_field_map(F.col("detail_text"))
+    details = F.coalesce(F.col("details"), F.create_map().cast("map<string,string>"))
     prefix = layout.SUBTABLE_PREFIX
 
     cols: dict[str, Column] = {
@@ -163,6 +166,9 @@ def ledger_rows(parsed: DataFrame, number: bool = True) -> DataFrame:
     rows = numbered_rows(parsed) if number else kept_grid_rows(parsed).withColumn(
         "record_no", F.lit(None).cast("int")
     )
+    rows = rows.withColumn(
+        "grid", reshape.bound_cells(F.coalesce("headers", F.array().cast("array<string>")), F.col("cells"))
+    )
     profiles = entity_profiles(parsed)
     joined = (
         rows.join(latest_subtables(parsed), SLOT_KEY, "left")
@@ -222,6 +228,6 @@ def ingest_captures_to_ledger(
     qdir = quarantine_dir or storage.new_work_dir(spark, "quarantine")
     parsed = parse_all(spark, tables_dir)
     quarantine(parsed).write.mode("append").parquet(qdir)
-    rows = ledger_rows(parsed)
+    rows = storage.materialize(ledger_rows(parsed))
     added = [append_ledger(spark, rows, out, ["capture_id"]) for _ in range(2)]
     return spark.read.schema(schemas.INGESTED_LEDGER).parquet(out), added

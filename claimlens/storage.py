@@ -7,19 +7,30 @@ wrote and a lost executor does not lose finished work.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    return d.rstrip("/")
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A session running in local mode with no folder configured gets a fresh
+    local one; on a cluster the setting is required, since a machine-local
+    folder would not be visible to the other executors.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d.rstrip("/")
+    if sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="claimlens-checkpoints-")
+        sc.setCheckpointDir(d)
+        return d
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
 
 
 def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
@@ -34,4 +45,5 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where one expensive result (the HTML pass) feeds several branches of
     a plan: Spark would otherwise recompute it once per branch.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
