@@ -154,13 +154,21 @@ def _zero(name: str) -> Column:
     return F.lit(0).cast("bigint").alias(name)
 
 
-def _audit_numbers(base: DataFrame, keys: list[str]) -> DataFrame:
+def _audit_numbers(
+    base: DataFrame,
+    keys: list[str],
+    slots: DataFrame | None = None,
+    unstable: DataFrame | None = None,
+) -> DataFrame:
     """The six audit numbers, per `keys` (one global row when keys is empty).
 
     Three partial results (item level, slot level, unstable slots) are stacked
     and summed, which needs no join and yields a row of zeros for empty input.
+    Callers that already hold the slot counts and unstable slots pass them in,
+    so the ledger is not aggregated twice.
     """
-    slots = _slot_counts(base, keys)
+    slots = _slot_counts(base, keys) if slots is None else slots
+    unstable = _unstable(base, keys) if unstable is None else unstable
     items = slots.groupBy(*keys, *ITEM).agg(F.sum("n").alias("times_saved"))
     item_part = items.groupBy(*keys).agg(
         F.sum("times_saved").alias("total_rows"),
@@ -178,7 +186,7 @@ def _audit_numbers(base: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(F.col("n") - 1).alias("slot_excess"),
         _zero("unstable_slots"),
     )
-    unstable_part = _unstable(base, keys).groupBy(*keys).agg(
+    unstable_part = unstable.groupBy(*keys).agg(
         *[_zero(c) for c in SUMMARY_COLUMNS[:5]],
         F.count(F.lit(1)).alias("unstable_slots"),
     )
@@ -246,7 +254,7 @@ def audit_sections(base: DataFrame) -> DataFrame:
     slots = _slot_counts(base, [])
     items = _item_counts(slots, [])
     unstable = _unstable(base, [])
-    summary = _audit_numbers(base, [])
+    summary = _audit_numbers(base, [], slots, unstable)
 
     a = _section(
         SECTION_A,
