@@ -153,7 +153,7 @@ def approx_face_value_quantiles(canonical: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def claim_identity_components(base: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def claim_identity_components(base: DataFrame) -> DataFrame:
     """Connected components of rows sharing a claim number (per debtor), SEI or protocol.
 
     Rows and shared keys form a bipartite graph; min-label propagation runs
@@ -189,23 +189,33 @@ def claim_identity_components(base: DataFrame, checkpoint_every: int = 1) -> Dat
 
 
 def cumulative_resave_batches(ledger: DataFrame) -> DataFrame:
-    """Saves in which one slot was stamped on several rows at the same save time.
-
-    The legacy crawler re-inserted every earlier row of a run at each page save
-    and stamped them all with the last row's page and position. Such a save is
-    a group of rows sharing (entity_num, created_at, page_no, row_pos) that holds
-    more than one distinct claim. Reports rows, distinct claims, and how many of
-    those claims were already saved earlier (the re-inserted share).
+    """Saves in which earlier pages were re-inserted under one stamped slot.
+
+    The legacy crawler re-saved every earlier row of a run at each page save
+    and stamped all of them with the last row's page and position (often with
+    entity number 1). Such a save shows up as one (entity_num, debtor, page_no,
+    row_pos) group holding more distinct claims than the stamped page can hold
+    up to the stamped position; a mere re-read of a slot holds one or two.
+    Reports rows, distinct claims, how many of them the stamped page could
+    hold, and the save-time and id span of the group.
     """
-    keys = ["entity_num", "created_at", "page_no", "row_pos"]
-    claim = space_trim("claim_no")
-    batches = ledger.groupBy(*keys).agg(
+    keys = ["entity_num", "debtor", "page_no", "row_pos"]
+    claim = blank_to_null(space_trim("claim_no"))
+    rows = ledger.select(
+        "id", "created_at", "entity_num", space_trim("debtor").alias("debtor"), "page_no", "row_pos", claim.alias("claim")
+    )
+    capacity = F.pmod(F.col("row_pos"), F.lit(layout.PAGE_SIZE)) + 1
+    batches = rows.where(F.col("row_pos").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(claim).alias("distinct_claims"),
+        F.countDistinct("claim").alias("distinct_claims"),
+        F.min("created_at").alias("first_saved"),
+        F.max("created_at").alias("last_saved"),
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
     )
-    return batches.where(F.col("distinct_claims") > 1)
+    return batches.withColumn("claims_that_fit", capacity.cast("bigint")).where(
+        F.col("distinct_claims") > F.col("claims_that_fit")
+    )
 
 
 def _render_length(name: str, dtype) -> Column:
