@@ -61,8 +61,14 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def kept_grid_rows(parsed: DataFrame) -> DataFrame:
-    """One grid row per slot: the one on the latest captured list page, with its page's headers."""
-    rows = extract.grid_rows_with_flags(parsed)
+    """One grid row per slot: the one on the latest captured list page, with its page's headers.
+
+    A list page without an entity or page number gives rows that have no slot;
+    they cannot become ledger rows and are left out.
+    """
+    rows = extract.grid_rows_with_flags(parsed).where(
+        F.col("entity_num").isNotNull() & F.col("row_pos").isNotNull()
+    )
     value = F.struct("page_no", "row_idx", "snapshot_id", "captured_at", "cells", "headers")
     return latest(rows, SLOT_KEY, value).select(*SLOT_KEY, "v.*")
 

@@ -129,3 +129,21 @@ def test_real_captures_every_list_row_is_accounted_for(spark):
     ledger = capture_jobs.consolidate_ledger(spark, tables)
     assert ledger.count() == ledger.select("id").distinct().count()
     assert ledger.where(F.col("record_no").isNull()).count() == 0
+
+
+def test_pages_without_entity_or_page_number_give_no_rows(spark):
+    rows = captures(spark).collect()
+    keyless = [r.asDict() for r in rows if r.snapshot_id == 6]
+    keyless[0].update(snapshot_id=99, entity_num=None)
+    more = spark.createDataFrame(keyless, schemas.PAGE_CAPTURES)
+    parsed = extract.parse_captures(captures(spark).unionByName(more))
+    got = ingest.ledger_rows(parsed, number=False).select("row_pos").collect()
+    assert sorted(r.row_pos for r in got) == [0, 1, 2, 15]
+
+
+def test_odd_tables_ingest_cleanly(spark):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ledger = capture_jobs.consolidate_ledger(spark, tables)
+    assert ledger.count() == ledger.select("id").distinct().count()
