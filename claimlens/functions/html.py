@@ -1,7 +1,7 @@
 """Per-page HTML reading for captured register pages.
 
-A captured page is read once into a light element tree (standard library
-html.parser, which never fails on broken markup), and the parts every
+A captured page is read once into a light element tree (a single-regex
+tokenizer that never fails on broken markup), and the parts every
 extraction job needs are returned as plain values. This module holds no Spark
 code; claimlens.operators.extract runs it inside executors on Arrow batches.
 
@@ -14,7 +14,7 @@ whitespace, no-break spaces included.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 from claimlens import layout
 
@@ -34,12 +34,13 @@ _HTML_END = re.compile(r"</html\s*>", re.IGNORECASE)
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "closed", "_text")
+    __slots__ = ("tag", "attrs", "children", "kids", "parent", "closed", "_text")
 
     def __init__(self, tag: str, attrs, parent: Node | None):
         self.tag = tag
         self.attrs = {k: ("" if v is None else v) for k, v in attrs}
         self.children: list = []
+        self.kids: list[Node] = []
         self.parent = parent
         self.closed = False
         self._text: str | None = None
@@ -51,15 +52,20 @@ class Node:
     def classes(self) -> list[str]:
         return self.attrs.get("class", "").split()
 
-    def elements(self):
-        return (c for c in self.children if isinstance(c, Node))
+    def elements(self) -> list[Node]:
+        return self.kids
+
+    def append(self, child: Node) -> None:
+        self.children.append(child)
+        self.kids.append(child)
 
     def descendants(self):
-        stack = list(reversed(list(self.elements())))
+        stack = self.kids[::-1]
         while stack:
             n = stack.pop()
             yield n
-            stack.extend(reversed(list(n.elements())))
+            if n.kids:
+                stack.extend(n.kids[::-1])
 
     def text(self) -> str:
         if self._text is None:
@@ -79,69 +85,108 @@ class Node:
         return self._text
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", (), None)
-        self.root.closed = True
-        self.stack = [self.root]
-        self.ids: dict[str, Node] = {}
-
-    def _open(self, tag, attrs, push: bool) -> Node:
-        cur = self.stack[-1]
-        if tag in ("li", "p", "td", "th", "tr", "option") and cur.tag == tag:
-            self.stack.pop()
-        elif tag in ("td", "th") and cur.tag in ("td", "th"):
-            self.stack.pop()
-        elif tag == "tr" and cur.tag in ("td", "th"):
-            self.stack.pop()
-            if self.stack[-1].tag == "tr":
-                self.stack.pop()
-        parent = self.stack[-1]
-        node = Node(tag, attrs, parent)
-        parent.children.append(node)
-        nid = node.attrs.get("id")
-        if nid is not None and nid not in self.ids:
-            self.ids[nid] = node
-        if push and tag not in VOID:
-            self.stack.append(node)
-        else:
-            node.closed = True
-        return node
-
-    def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs, True)
-
-    def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, False)
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self.stack[i].closed = True
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+# One token of markup: a comment, a declaration or processing instruction, an
+# end tag (group 1: name) or a start tag (group 2: name, group 3: attributes,
+# with a trailing "/" when self-closing). Possessive repeats keep unclosed
+# quotes and tags at the end of truncated pages from backtracking.
+_TOKEN = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|![^>]*+>?"
+    r"|\?[^>]*+>?"
+    r"|/([a-zA-Z][^\s/>]*+)[^>]*+>"
+    r"|([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>)",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in SKIP}
+_IMPLIED = frozenset(("li", "p", "td", "th", "tr", "option"))
+
+
+def _attrs(src: str) -> list[tuple[str, str]]:
+    out = []
+    for m in _ATTR.finditer(src):
+        name = m.group(1).lower()
+        if name == "/":
+            continue
+        raw = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out.append((name, "" if raw is None else unescape(raw)))
+    return out
+
+
+def _build(html: str) -> tuple[Node, dict[str, Node]]:
+    """Element tree and first-occurrence id index of a page, tolerant of broken markup."""
+    root = Node("#document", (), None)
+    root.closed = True
+    stack = [root]
+    ids: dict[str, Node] = {}
+
+    def text(chunk: str, raw: bool = False) -> None:
+        if chunk:
+            stack[-1].children.append(chunk if raw else unescape(chunk))
+
+    pos, n = 0, len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            text(html[pos:])
+            break
+        text(html[pos : m.start()])
+        pos = m.end()
+        start, end_name = m.group(2), m.group(1)
+        if start is not None:
+            tag = start.lower()
+            attr_src = m.group(3)
+            self_closing = attr_src.rstrip().endswith("/")
+            cur = stack[-1]
+            if tag in _IMPLIED and cur.tag == tag:
+                stack.pop()
+            elif tag in ("td", "th") and cur.tag in ("td", "th"):
+                stack.pop()
+            elif tag == "tr" and cur.tag in ("td", "th"):
+                stack.pop()
+                if stack[-1].tag == "tr":
+                    stack.pop()
+            parent = stack[-1]
+            node = Node(tag, _attrs(attr_src), parent)
+            parent.append(node)
+            nid = node.attrs.get("id")
+            if nid is not None and nid not in ids:
+                ids[nid] = node
+            if self_closing or tag in VOID:
+                node.closed = True
+                continue
+            stack.append(node)
+            if tag in SKIP:
+                close = _RAW_END[tag].search(html, pos)
+                stop = close.start() if close else n
+                text(html[pos:stop], raw=True)
+                pos = close.end() if close else n
+                if close:
+                    node.closed = True
+                    stack.pop()
+        elif end_name is not None:
+            tag = end_name.lower()
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    stack[i].closed = True
+                    del stack[i:]
+                    break
+    return root, ids
 
 
 class Document:
     """A parsed page or fragment."""
 
     def __init__(self, html: str):
-        b = _TreeBuilder()
-        b.feed(html)
-        b.close()
         self.html = html
-        self.root = b.root
-        self.ids = b.ids
+        self.root, self.ids = _build(html)
 
     def by_id(self, value: str) -> Node | None:
         return self.ids.get(value)
 
     def first_element(self) -> Node | None:
-        return next(self.root.elements(), None)
+        return self.root.kids[0] if self.root.kids else None
 
     def fragment_truncated(self) -> bool:
         top = self.first_element()
@@ -156,12 +201,9 @@ class Document:
         Any element whose text contains needle has ancestors that do too, so the
         first match is the outermost one and the search can skip subtrees.
         """
-        stack = list(reversed(list(self.root.elements())))
-        while stack:
-            n = stack.pop()
-            if n.tag in SKIP or needle not in n.text():
-                continue
-            return n
+        for n in self.root.kids:
+            if n.tag not in SKIP and needle in n.text():
+                return n
         return None
 
     def first_with_id_containing(self, part: str, within: Node | None = None) -> Node | None:
@@ -247,13 +289,13 @@ def _debtor_from_text(doc: Document) -> str:
 
 
 def _detail_button(doc: Document, tr: Node, row_pos: int) -> bool:
+    """Whether any detail-button selector finds an element: the row's id, an id
+    containing ':idAndamento' in the row, or a link in the row reading 'andamento'."""
     if doc.by_id(f"resultado:{row_pos}:idAndamento") is not None:
         return True
     for n in tr.descendants():
-        if n.id is not None and ":idAndamento" in n.id:
-            return True
-    for n in tr.descendants():
-        if n.tag == "a" and "andamento" in n.text().casefold():
+        nid = n.id
+        if (nid is not None and ":idAndamento" in nid) or (n.tag == "a" and "andamento" in n.text().casefold()):
             return True
     return False
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from claimlens.functions import html as h
 
 NOTICE = "Ordem Cronológica de Pagamento não disponível nesta consulta!"
@@ -145,3 +147,86 @@ def test_catalog_items():
     seg = '<div id="entidade_devedora_panel"><ul><li> Um </li><li>Dois&nbsp;</li></ul></div>'
     out = h.read_catalog(seg)
     assert out["catalog_items"] == ["Um", "Dois"] and not out["truncated"]
+
+
+class _ReferenceBuilder:
+    """The same tree built with the standard library's html.parser, as a brute-force reference."""
+
+    @staticmethod
+    def build(markup):
+        from html.parser import HTMLParser
+
+        class B(HTMLParser):
+            def __init__(self):
+                super().__init__(convert_charrefs=True)
+                self.root = h.Node("#document", (), None)
+                self.root.closed = True
+                self.stack = [self.root]
+                self.ids = {}
+
+            def _open(self, tag, attrs, push):
+                cur = self.stack[-1]
+                if tag in ("li", "p", "td", "th", "tr", "option") and cur.tag == tag:
+                    self.stack.pop()
+                elif tag in ("td", "th") and cur.tag in ("td", "th"):
+                    self.stack.pop()
+                elif tag == "tr" and cur.tag in ("td", "th"):
+                    self.stack.pop()
+                    if self.stack[-1].tag == "tr":
+                        self.stack.pop()
+                parent = self.stack[-1]
+                node = h.Node(tag, attrs, parent)
+                parent.append(node)
+                if node.id is not None and node.id not in self.ids:
+                    self.ids[node.id] = node
+                if push and tag not in h.VOID:
+                    self.stack.append(node)
+                else:
+                    node.closed = True
+
+            def handle_starttag(self, tag, attrs):
+                self._open(tag, attrs, True)
+
+            def handle_startendtag(self, tag, attrs):
+                self._open(tag, attrs, False)
+
+            def handle_endtag(self, tag):
+                for i in range(len(self.stack) - 1, 0, -1):
+                    if self.stack[i].tag == tag:
+                        self.stack[i].closed = True
+                        del self.stack[i:]
+                        return
+
+            def handle_data(self, data):
+                self.stack[-1].children.append(data)
+
+        b = B()
+        b.feed(markup)
+        b.close()
+        return b.root, b.ids
+
+
+def _captures(folder):
+    import os
+
+    import duckdb
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "page_captures.parquet")
+    return duckdb.sql(f"SELECT kind, page_no, row_pos, html FROM read_parquet('{path}')").fetchall()
+
+
+def _read_all(rows):
+    return [h.read_capture(k, m, p, r) for k, p, r, m in rows]
+
+
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_tokenizer_reads_like_html_parser(folder, monkeypatch):
+    rows = _captures(folder)
+    fast = _read_all(rows)
+    monkeypatch.setattr(h, "_build", _ReferenceBuilder.build)
+    slow = _read_all(rows)
+    diffs = [i for i, (a, b) in enumerate(zip(fast, slow)) if a != b]
+    assert not diffs, (len(diffs), rows[diffs[0]][3][-300:], fast[diffs[0]], slow[diffs[0]])
