@@ -246,3 +246,34 @@ SELECT capture_id, entity_num, kind, page_no, row_pos, COUNT(*) AS copies,
        COUNT(DISTINCT html) AS distinct_html, MIN(captured_at) AS first_at, MAX(captured_at) AS last_at
 FROM page_captures GROUP BY capture_id, entity_num, kind, page_no, row_pos HAVING COUNT(*) > 1
 """
+
+
+def _width_length(name: str, type_name: str) -> str:
+    if type_name == "string":
+        return f"MAX(CASE WHEN {name} <> '' THEN length({name}) END)"
+    if type_name == "boolean":
+        return f"MAX(CASE WHEN {name} THEN 4 END)"
+    if type_name == "timestamp":
+        return f"MAX(CASE WHEN {name} IS NOT NULL THEN CASE WHEN epoch_us({name}) % 1000000 <> 0 THEN 26 ELSE 19 END END)"
+    return f"MAX(CASE WHEN {name} <> 0 THEN length(CAST({name} AS VARCHAR)) END)"
+
+
+COLUMN_WIDTH_PROFILE_SQL = (
+    "SELECT column_name, CAST(greatest(length(column_name), COALESCE(m, 0)) AS INTEGER) AS max_length, "
+    "CAST(least(greatest(length(column_name), COALESCE(m, 0)) + 2, 50) AS INTEGER) AS width FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{f.name}' AS column_name, {_width_length(f.name, f.dataType.typeName())} AS m FROM claim_ledger"
+        for f in schemas.CLAIM_LEDGER.fields
+    )
+    + ") w"
+)
+
+STALLED_ENTITIES_SQL = f"""
+WITH st AS ({ENTITY_STATUS_SQL}),
+last AS (SELECT entity_num, MAX(ts) AS last_event_at FROM progress_events GROUP BY entity_num),
+latest_event AS (SELECT MAX(ts) AS t FROM progress_events)
+SELECT st.entity_num, st.worker_id, st.last_page, last.last_event_at,
+       CAST(floor((epoch_us(latest_event.t) - epoch_us(last.last_event_at)) / 60000000.0) AS BIGINT) AS idle_minutes
+FROM st JOIN last USING (entity_num), latest_event
+WHERE st.status = 'processando' AND last.last_event_at <= latest_event.t - INTERVAL 6 HOURS
+"""

@@ -33,6 +33,8 @@ CASES = [
     (jobs.ledger_fill_rates, sql.LEDGER_FILL_RATES_SQL),
     (jobs.append_evolving, sql.APPEND_EVOLVING_SQL),
     (jobs.approx_distinct_items_by_entity, sql.DISTINCT_ITEMS_BY_ENTITY_SQL),
+    (jobs.column_width_profile, sql.COLUMN_WIDTH_PROFILE_SQL),
+    (jobs.stalled_entities, sql.STALLED_ENTITIES_SQL),
 ]
 
 
