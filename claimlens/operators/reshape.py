@@ -16,7 +16,7 @@ from claimlens import layout
 from claimlens.functions.text import ustrip
 
 
-def _last_wins_map(entries: Column) -> Column:
+def last_wins_map(entries: Column) -> Column:
     """Map from an array of (key, value) structs, keeping each key's last entry.
 
     A single fold over the entries: each step drops the key from the map built
@@ -51,7 +51,7 @@ def labelled_pairs(text: Column) -> Column:
 
 
 def detail_field_map(text: Column) -> Column:
-    return _last_wins_map(labelled_pairs(F.coalesce(text, F.lit(""))))
+    return last_wins_map(labelled_pairs(F.coalesce(text, F.lit(""))))
 
 
 def parse_labelled_fields(panels: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def subtable_pairs(rows: Column) -> Column:
 
 
 def subtable_pair_map(rows: Column) -> Column:
-    return _last_wins_map(subtable_pairs(rows))
+    return last_wins_map(subtable_pairs(rows))
 
 
 def parse_subtable_pairs(subtables: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def flattened_subtable(headers: Column, rows: Column, pairs: Column | None = Non
     ).otherwise(F.lit(""))
     return F.struct(
         (F.size(rows) > 0).alias("has_subtable"),
-        _last_wins_map(entries).alias("fields"),
+        last_wins_map(entries).alias("fields"),
         rows_text.alias("sub_rows_text"),
     )
 
@@ -136,7 +136,7 @@ def bound_cells(headers: Column, cells: Column) -> Column:
     """Header label -> cell text, paired by position up to the shorter length; last duplicate wins."""
     n = F.least(F.size(headers), F.size(cells))
     pairs = F.arrays_zip(F.slice(headers, 1, n).alias("key"), F.slice(cells, 1, n).alias("value"))
-    return _last_wins_map(F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value"))))
+    return last_wins_map(F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value"))))
 
 
 def bind_cells_to_headers(grid_rows: DataFrame, grid_headers: DataFrame) -> DataFrame:

@@ -631,3 +631,81 @@ def validate_declared_totals(
     readings.write.mode("append").parquet(out)
     merged = spark.read.schema(log.schema).parquet(out)
     return totals.upsert_declared_totals(merged, "skip").select(*totals.TOTALS_COLUMNS[:-1])
+
+
+# ---- workbook export -----------------------------------------------------------------
+
+# Leading and trailing workbook columns, with the record field each one shows.
+EXPORT_LEADING = (
+    ("Entidade #", "entity_num"),
+    ("Ente Devedor Principal", "principal_debtor"),
+    ("Ente Devedor", "debtor"),
+    ("Regime de Pagamento", "payment_regime"),
+    ("Lei Pequeno Valor", "small_claim_law"),
+    ("Ordem Crono. Disponível", "list_available"),
+    ("Registro #", "record_no"),
+    ("_Página Extraída", "page_no"),
+    ("_XPath ID", "row_pos"),
+)
+EXPORT_TRAILING = (
+    ("Tem Subtabela", "has_subtable"),
+    ("Beneficiários", "beneficiaries"),
+    ("Subtabela - Linhas", "sub_rows_text"),
+)
+
+
+def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Workbook export of the captured records: one column per discovered field key.
+
+    Grid labels, subtable keys and detail fields are merged per record (later
+    sources win, so the panel's status replaces the grid's). The key list is
+    discovered from the data in order of first appearance; a record without a
+    key shows "". Booleans read Sim/Não. Written as CSV with a header.
+    """
+    from pyspark.sql import types as T
+
+    p = parsed_materialized(spark, tables_dir)
+    empty = F.create_map().cast("map<string,string>")
+    entries = F.concat(
+        F.map_entries(F.coalesce("grid", empty)),
+        F.map_entries(F.coalesce(F.col("sub.fields"), empty)),
+        F.map_entries(F.coalesce("details", empty)),
+    )
+    rec = ingest.joined_records(p).select(
+        "capture_id",
+        "entity_num",
+        "row_pos",
+        "page_no",
+        "record_no",
+        *[F.coalesce(F.col(f"profile.{f}"), F.lit(layout.PROFILE_PLACEHOLDER)).alias(f) for f, _ in page_html.PROFILE_FIELDS],
+        F.coalesce(~F.col("profile.unavailable"), F.lit(True)).alias("list_available"),
+        F.coalesce(F.col("sub.has_subtable"), F.lit(False)).alias("has_subtable"),
+        F.coalesce("beneficiaries", F.lit("")).alias("beneficiaries"),
+        F.coalesce(F.col("sub.sub_rows_text"), F.lit("")).alias("sub_rows_text"),
+        reshape.last_wins_map(entries).alias("fields"),
+    )
+    rec = storage.materialize(rec)
+    order = F.struct("capture_id", "entity_num", "row_pos")
+    keys = [
+        r.key
+        for r in rec.select(order.alias("o"), F.explode(F.map_keys("fields")).alias("key"))
+        .groupBy("key")
+        .agg(F.min("o").alias("first"))
+        .orderBy("first", "key")
+        .collect()
+    ]
+
+    def shown(name: str) -> Column:
+        c = F.col(name)
+        if isinstance(rec.schema[name].dataType, T.BooleanType):
+            c = F.when(c, F.lit("Sim")).when(~c, F.lit("Não"))
+        return F.coalesce(c.cast("string"), F.lit(""))
+
+    wide = rec.orderBy(order).select(
+        *[shown(f).alias(label) for label, f in EXPORT_LEADING],
+        *[F.coalesce(F.col("fields")[k], F.lit("")).alias(k) for k in keys],
+        *[shown(f).alias(label) for label, f in EXPORT_TRAILING],
+    )
+    out = target or storage.new_work_dir(spark, "export_wide")
+    wide.write.option("header", "true").csv(out)
+    return wide

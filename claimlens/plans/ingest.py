@@ -169,6 +169,11 @@ def ledger_rows(parsed: DataFrame, number: bool = True) -> DataFrame:
     With number=False the record numbers are left NULL, as in streaming, where
     a micro-batch does not see the earlier pages of an entity.
     """
+    return consolidate(joined_records(parsed, number))
+
+
+def joined_records(parsed: DataFrame, number: bool = True) -> DataFrame:
+    """Each kept grid row with its grid map, subtable, detail fields and entity profile."""
     rows = numbered_rows(parsed) if number else kept_grid_rows(parsed).withColumn(
         "record_no", F.lit(None).cast("int")
     )
@@ -182,7 +187,7 @@ def ledger_rows(parsed: DataFrame, number: bool = True) -> DataFrame:
         .join(profiles, ["capture_id", "entity_num"], "left")
         .where(~F.coalesce(F.col("any_notice"), F.lit(False)))
     )
-    return consolidate(joined)
+    return joined
 
 
 def append_ledger(

@@ -72,8 +72,8 @@ SOURCE_LABELS = (
 )
 
 
-def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Workbook-style export: source labels as headers, booleans as Sim/Não, blanks padded.
+def export_ledger_labelled(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The stored ledger under the workbook's labels, booleans as Sim/Não, blanks padded.
 
     Written as CSV with a header; returned as the DataFrame that was written.
     """
@@ -87,7 +87,7 @@ def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
             c = F.when(c, F.lit("Sim")).when(~c, F.lit("Não"))
         cols.append(F.coalesce(c.cast("string"), F.lit("")).alias(label))
     wide = ledger.select(*cols)
-    out = target or storage.new_work_dir(spark, "export_wide")
+    out = target or storage.new_work_dir(spark, "export_ledger")
     wide.write.option("header", "true").csv(out)
     return wide
 

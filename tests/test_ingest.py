@@ -147,3 +147,22 @@ def test_odd_tables_ingest_cleanly(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     ledger = capture_jobs.consolidate_ledger(spark, tables)
     assert ledger.count() == ledger.select("id").distinct().count()
+
+
+def test_wide_export_has_a_column_per_discovered_key(spark, scratch_dir, monkeypatch):
+    df = captures(spark)
+    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    wide = capture_jobs.export_wide(spark, "unused", target=f"{scratch_dir}/wide")
+    cols = wide.columns
+    # Row 1's subtable has a key/value pair, which wins over its headers.
+    for label in ("Precatório Nº", "Situação", "Subtabela - 1 Ordem Cronológica:", "Subtabela - a", "Credor Principal"):
+        assert label in cols
+    assert cols[:2] == ["Entidade #", "Ente Devedor Principal"] and cols[-3:] == [
+        "Tem Subtabela", "Beneficiários", "Subtabela - Linhas"]
+    rows = wide.collect()
+    assert len(rows) == 4
+    first = rows[0].asDict()
+    assert first["Situação"] == "Pago" and first["Tem Subtabela"] == "Sim" and first["Subtabela - a"] == ""
+    assert rows[1]["Subtabela - a"] == "b" and rows[1]["Situação"] == "Novo"
+    assert rows[3]["Credor Principal"] == ""
+    assert len(spark.read.option("header", "true").csv(f"{scratch_dir}/wide").collect()) == 4
