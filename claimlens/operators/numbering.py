@@ -46,3 +46,25 @@ def record_numbers(
         pos,
         (F.col("_boff") + F.col("_poff") + F.array_position("_positions", F.col(pos))).cast("int").alias("record_no"),
     )
+
+
+def previous_in_order(
+    rows: DataFrame, group: list[str], order: str, value: str, block_size: int = PAGES_PER_BLOCK
+) -> DataFrame:
+    """(group..., order, value, previous): `value` of the closest earlier row of the group.
+
+    Rows must be unique per (group, order), and `value` must be non-NULL (a
+    struct works). Inside a block of `block_size` consecutive order values a
+    lag finds the previous row; the first row of a block takes the last row of
+    the nearest earlier block, found by a lag over one summary row per block.
+    No window spans a whole group.
+    """
+    blocked = rows.select(*group, order, value).withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
+    w_in = Window.partitionBy(*group, "_blk").orderBy(order)
+    inner = blocked.withColumn("_prev_in", F.lag(value).over(w_in))
+    last = blocked.groupBy(*group, "_blk").agg(F.max_by(value, F.col(order)).alias("_last"))
+    w_blk = Window.partitionBy(*group).orderBy("_blk")
+    prev_blk = last.select(*group, "_blk", F.lag("_last").over(w_blk).alias("_prev_blk"))
+    return inner.join(prev_blk, [*group, "_blk"]).select(
+        *group, order, value, F.coalesce("_prev_in", "_prev_blk").alias("previous")
+    )

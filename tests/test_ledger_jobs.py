@@ -170,3 +170,24 @@ def test_merge_is_idempotent_and_closes_absent_claims(spark):
     rows = {r.claim_no: (r.active, r.closed_in_capture, r.last_capture_id, r.claim_status) for r in state.collect()}
     assert rows == {"A": (True, None, 2, "z"), "B": (False, 2, 1, "y")}
     assert sorted(state.collect()) == sorted(again.collect())
+
+
+@pytest.mark.parametrize("block", [1, 2, 1024])
+def test_rank_order_violations_match_brute_force(spark, block, monkeypatch):
+    from claimlens.operators import numbering
+
+    # Made-up ranks with a repeat, a drop across pages, an empty page and a second entity.
+    rows = [(1, 1, 1, 0, 1), (1, 1, 1, 1, 3), (1, 1, 1, 2, 3), (1, 1, 2, 15, 2), (1, 1, 4, 45, 9),
+            (1, 1, 4, 46, 5), (1, 2, 1, 0, 7), (1, 2, 3, 30, 7)]
+    df = spark.createDataFrame(rows, "capture_id int, entity_num bigint, page_no int, row_pos int, rank bigint")
+    original = numbering.previous_in_order
+    monkeypatch.setattr(numbering, "previous_in_order", lambda *a, **k: original(*a, block_size=block))
+    got = sorted((r.entity_num, r.row_pos, r.prev_row_pos) for r in history.rank_order_violations(df).collect())
+    want = []
+    for e in (1, 2):
+        prev = None
+        for _, _, _, pos, rank in sorted((r for r in rows if r[1] == e), key=lambda r: r[3]):
+            if prev is not None and rank <= prev[1]:
+                want.append((e, pos, prev[0]))
+            prev = (pos, rank)
+    assert got == want
