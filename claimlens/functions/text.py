@@ -16,13 +16,15 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ustrip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind, no-break spaces too.
+# Leading or trailing whitespace of any kind. Spark's trim removes only the space
+# character; Java's Unicode-aware \s matches what a Python str.strip() removes
+# for the text this register holds, no-break spaces too.
+USTRIP_PATTERN = r"(?U)^\s+|\s+$"
 
-    Spark's trim removes only the space character; Java's Unicode-aware \\s
-    matches what a Python str.strip() removes for the text this register holds.
-    """
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+def ustrip(c: Column | str) -> Column:
+    """Remove leading and trailing whitespace of any kind, no-break spaces too."""
+    return F.regexp_replace(col_of(c), USTRIP_PATTERN, "")
 
 
 def space_trim(c: Column | str) -> Column:

@@ -13,106 +13,126 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import layout
-from claimlens.functions.text import ustrip
+from claimlens.functions.text import USTRIP_PATTERN
 
 
-def last_wins_map(entries: Column) -> Column:
-    """Map from an array of (key, value) structs, keeping each key's last entry.
+def sql_text(s: str) -> str:
+    """A Spark SQL string literal holding exactly `s`."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
-    A single fold over the entries: each step drops the key from the map built
-    so far and appends it again, so duplicates never meet in map_concat and the
-    entries expression is evaluated once.
-    """
-    empty = F.create_map().cast("map<string,string>")
-    return F.aggregate(
-        entries,
-        empty,
-        lambda acc, e: F.map_concat(
-            F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])
-        ),
-    )
 
+def _strip(x: str) -> str:
+    """SQL text of ustrip(x)."""
+    return f"regexp_replace({x}, {sql_text(USTRIP_PATTERN)}, '')"
 
-def labelled_pairs(text: Column) -> Column:
-    """Detail-panel text as an array of (key, value) in line order, before last-wins."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda ln: ustrip(ln)), lambda ln: ln != F.lit(""))
 
-    def classify(ln: Column) -> Column:
-        expr = None
-        for label, name in layout.DETAIL_LABELS:
-            hit = F.struct(F.lit(name).alias("key"), ustrip(F.replace(ln, F.lit(label), F.lit(""))).alias("value"))
-            expr = F.when(ln.startswith(F.lit(label)), hit) if expr is None else expr.when(ln.startswith(F.lit(label)), hit)
-        for label, name in layout.DETAIL_LABELS:
-            bare = label[:-1] if label.endswith(":") else label
-            expr = expr.when((ln == F.lit(label)) | (ln == F.lit(bare)), F.struct(F.lit(name).alias("key"), F.lit("Sim").alias("value")))
-        return expr
+def _last_wins_sql(entries: str) -> str:
+    return (
+        f"aggregate({entries}, cast(map() as map<string,string>), "
+        "(_acc, _e) -> map_concat(map_filter(_acc, (_k, _v) -> _k != _e.key), map(_e.key, _e.value)))"
+    )
 
-    return F.filter(F.transform(lines, classify), lambda p: p.isNotNull())
 
+def last_wins_map(entries: str) -> Column:
+    """Map from an array of (key, value) structs (SQL text), keeping each key's last entry.
+
+    A single fold over the entries: each step drops the key from the map built
+    so far and appends it again, so duplicates never meet in map_concat and the
+    entries expression is evaluated once. Like the other helpers here it is
+    written as SQL text, which Spark parses in one call however many branches
+    the expression has.
+    """
+    return F.expr(_last_wins_sql(entries))
+
+
+def _labelled_pairs_sql(text: str) -> str:
+    lines = f"filter(transform(split({text}, {sql_text(chr(10))}), _ln -> {_strip('_ln')}), _ln -> _ln != '')"
+    branches = []
+    for label, name in layout.DETAIL_LABELS:
+        value = _strip(f"replace(_ln, {sql_text(label)}, '')")
+        branches.append(f"WHEN startswith(_ln, {sql_text(label)}) THEN named_struct('key', {sql_text(name)}, 'value', {value})")
+    for label, name in layout.DETAIL_LABELS:
+        bare = label[:-1] if label.endswith(":") else label
+        branches.append(
+            f"WHEN _ln = {sql_text(label)} OR _ln = {sql_text(bare)} "
+            f"THEN named_struct('key', {sql_text(name)}, 'value', 'Sim')"
+        )
+    classify = "CASE " + " ".join(branches) + " END"
+    return f"filter(transform({lines}, _ln -> {classify}), _p -> _p IS NOT NULL)"
+
+
+def labelled_pairs(text: str) -> Column:
+    """Detail-panel text (SQL text) as an array of (key, value) in line order, before last-wins.
+
+    Lines are stripped and blank ones dropped; the first label a line starts
+    with names the field, and every occurrence of the label is removed from the
+    value. A line that is only a label, with or without its colon, reads "Sim".
+    """
+    return F.expr(_labelled_pairs_sql(text))
 
-def detail_field_map(text: Column) -> Column:
-    return last_wins_map(labelled_pairs(F.coalesce(text, F.lit(""))))
+
+def detail_field_map(text: str) -> Column:
+    """Labelled fields of a detail-panel text column (SQL text); later lines win."""
+    return F.expr(_last_wins_sql(_labelled_pairs_sql(f"coalesce({text}, '')")))
 
 
 def parse_labelled_fields(panels: DataFrame) -> DataFrame:
     """One row per (snapshot_id, field) of a detail panel's labelled lines."""
-    return panels.select("snapshot_id", F.explode(detail_field_map(F.col("detail_text"))).alias("field", "value"))
+    return panels.select("snapshot_id", F.explode(detail_field_map("detail_text")).alias("field", "value"))
 
 
-def subtable_pairs(rows: Column) -> Column:
-    """Subtable rows as (key, value) entries: two cells map 0 to 1, one cell splits at '='."""
+def _subtable_pairs_sql(rows: str) -> str:
+    first, second = "get(_r, 0)", "get(_r, 1)"
+    parts = f"split({first}, '=', 2)"
+    pair = (
+        f"CASE WHEN size(_r) >= 2 THEN named_struct('key', {_strip(first)}, 'value', {_strip(second)}) "
+        f"WHEN size(_r) = 1 AND contains({first}, '=') "
+        f"THEN named_struct('key', {_strip(f'get({parts}, 0)')}, 'value', {_strip(f'get({parts}, 1)')}) END"
+    )
+    return f"filter(transform(coalesce({rows}, array()), _r -> {pair}), _p -> _p IS NOT NULL AND _p.key != '')"
 
-    def pair(r: Column) -> Column:
-        two = F.struct(ustrip(F.get(r, 0)).alias("key"), ustrip(F.get(r, 1)).alias("value"))
-        parts = F.split(F.get(r, 0), "=", 2)
-        one = F.struct(ustrip(F.get(parts, 0)).alias("key"), ustrip(F.get(parts, 1)).alias("value"))
-        return F.when(F.size(r) >= 2, two).when((F.size(r) == 1) & F.get(r, 0).contains("="), one)
 
-    return F.filter(
-        F.transform(F.coalesce(rows, F.array()), pair),
-        lambda p: p.isNotNull() & (p["key"] != F.lit("")),
-    )
+def subtable_pairs(rows: str) -> Column:
+    """Subtable rows (SQL text) as (key, value) entries: two cells map 0 to 1, one cell splits at '='."""
+    return F.expr(_subtable_pairs_sql(rows))
 
 
-def subtable_pair_map(rows: Column) -> Column:
-    return last_wins_map(subtable_pairs(rows))
+def subtable_pair_map(rows: str) -> Column:
+    return F.expr(_last_wins_sql(_subtable_pairs_sql(rows)))
 
 
 def parse_subtable_pairs(subtables: DataFrame) -> DataFrame:
-    return subtables.select("snapshot_id", F.explode(subtable_pair_map(F.col("rows"))).alias("key", "value"))
+    return subtables.select("snapshot_id", F.explode(subtable_pair_map("rows")).alias("key", "value"))
 
 
-def flattened_subtable(headers: Column, rows: Column, pairs: Column | None = None) -> Column:
-    """struct(has_subtable, fields map, sub_rows_text) for one subtable.
+def flattened_subtable(headers: str, rows: str, pairs: str | None = None) -> Column:
+    """struct(has_subtable, fields map, sub_rows_text) for one subtable (inputs as SQL text).
 
-    `pairs` may pass subtable_pairs(rows) already bound to a column.
+    Pairs win when there are any; else, with headers, each column's non-blank
+    values are joined with " | "; else rows are joined cell by cell. `pairs`
+    may name subtable_pairs(rows) already bound to a column.
     """
-    rows = F.coalesce(rows, F.array().cast("array<array<string>>"))
-    headers = F.coalesce(headers, F.array().cast("array<string>"))
-    prefix = F.lit(layout.SUBTABLE_PREFIX)
-    pairs = subtable_pairs(rows) if pairs is None else pairs
-    from_pairs = F.transform(pairs, lambda p: F.struct(F.concat(prefix, p["key"]).alias("key"), p["value"].alias("value")))
-    from_headers = F.transform(
-        headers,
-        lambda h, i: F.struct(
-            F.concat(prefix, h).alias("key"),
-            F.array_join(
-                F.filter(F.transform(rows, lambda r: ustrip(F.get(r, i))), lambda v: v != F.lit("")),
-                " | ",
-            ).alias("value"),
-        ),
+    rows = f"coalesce({rows}, cast(array() as array<array<string>>))"
+    headers = f"coalesce({headers}, cast(array() as array<string>))"
+    prefix = sql_text(layout.SUBTABLE_PREFIX)
+    pairs = f"({_subtable_pairs_sql(rows)})" if pairs is None else pairs
+    from_pairs = f"transform({pairs}, _p -> named_struct('key', concat({prefix}, _p.key), 'value', _p.value))"
+    column_values = f"filter(transform({rows}, _r -> {_strip('get(_r, _i)')}), _x -> _x != '')"
+    from_headers = (
+        f"transform({headers}, (_h, _i) -> named_struct('key', concat({prefix}, _h), "
+        f"'value', array_join({column_values}, ' | ')))"
+    )
+    entries = (
+        f"CASE WHEN size({pairs}) > 0 THEN {from_pairs} WHEN size({headers}) > 0 THEN {from_headers} "
+        "ELSE cast(array() as array<struct<key:string,value:string>>) END"
     )
-    entries = F.when(F.size(pairs) > 0, from_pairs).when(F.size(headers) > 0, from_headers).otherwise(
-        F.array().cast("array<struct<key:string,value:string>>")
+    rows_text = (
+        f"CASE WHEN size({pairs}) = 0 AND size({headers}) = 0 "
+        f"THEN array_join(transform({rows}, _r -> array_join(_r, '; ')), ' | ') ELSE '' END"
     )
-    rows_text = F.when(
-        (F.size(pairs) == 0) & (F.size(headers) == 0),
-        F.array_join(F.transform(rows, lambda r: F.array_join(r, "; ")), " | "),
-    ).otherwise(F.lit(""))
-    return F.struct(
-        (F.size(rows) > 0).alias("has_subtable"),
-        last_wins_map(entries).alias("fields"),
-        rows_text.alias("sub_rows_text"),
+    return F.expr(
+        f"named_struct('has_subtable', size({rows}) > 0, 'fields', {_last_wins_sql(entries)}, "
+        f"'sub_rows_text', {rows_text})"
     )
 
 
@@ -123,8 +143,8 @@ def with_flat_subtable(df: DataFrame, headers: str, rows: str, out: str) -> Data
     from rebuilding them for each reference.
     """
     pairs = f"_{out}_pairs"
-    return df.withColumn(pairs, subtable_pairs(F.col(rows))).withColumn(
-        out, flattened_subtable(F.col(headers), F.col(rows), F.col(pairs))
+    return df.withColumn(pairs, subtable_pairs(rows)).withColumn(
+        out, flattened_subtable(headers, rows, pairs)
     ).drop(pairs)
 
 
@@ -132,11 +152,15 @@ def flatten_subtables(subtables: DataFrame) -> DataFrame:
     return with_flat_subtable(subtables, "headers", "rows", "f").select("snapshot_id", "f.*")
 
 
-def bound_cells(headers: Column, cells: Column) -> Column:
-    """Header label -> cell text, paired by position up to the shorter length; last duplicate wins."""
-    n = F.least(F.size(headers), F.size(cells))
-    pairs = F.arrays_zip(F.slice(headers, 1, n).alias("key"), F.slice(cells, 1, n).alias("value"))
-    return last_wins_map(F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value"))))
+def bound_cells(headers: str, cells: str) -> Column:
+    """Header label -> cell text (inputs as SQL text), paired by position up to the
+    shorter length; the last duplicate header wins."""
+    n = f"least(size({headers}), size({cells}))"
+    pairs = f"transform(sequence(1, {n}), _j -> named_struct('key', element_at({headers}, _j), 'value', element_at({cells}, _j)))"
+    return F.expr(
+        f"CASE WHEN {headers} IS NULL OR {cells} IS NULL THEN NULL WHEN {n} > 0 THEN {_last_wins_sql(pairs)} "
+        "ELSE cast(map() as map<string,string>) END"
+    )
 
 
 def bind_cells_to_headers(grid_rows: DataFrame, grid_headers: DataFrame) -> DataFrame:
@@ -146,6 +170,6 @@ def bind_cells_to_headers(grid_rows: DataFrame, grid_headers: DataFrame) -> Data
         "snapshot_id",
         "row_idx",
         "row_pos",
-        bound_cells(F.col("headers"), F.col("cells")).alias("fields"),
+        bound_cells("headers", "cells").alias("fields"),
         (F.size("cells") != F.size("headers")).alias("width_mismatch"),
     )

@@ -109,7 +109,7 @@ def bind_cells_to_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshot_id",
         F.col("row_idx").cast("int").alias("row_idx"),
         ((F.col("page_no") - 1) * F.lit(layout.PAGE_SIZE) + F.col("row_idx")).cast("int").alias("row_pos"),
-        reshape.bound_cells(F.col("headers"), F.col("r.cells")).alias("fields"),
+        reshape.bound_cells("headers", "r.cells").alias("fields"),
         (F.size("r.cells") != F.size("headers")).alias("width_mismatch"),
     )
 
@@ -665,12 +665,7 @@ def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
     from pyspark.sql import types as T
 
     p = parsed_materialized(spark, tables_dir)
-    empty = F.create_map().cast("map<string,string>")
-    entries = F.concat(
-        F.map_entries(F.coalesce("grid", empty)),
-        F.map_entries(F.coalesce(F.col("sub.fields"), empty)),
-        F.map_entries(F.coalesce("details", empty)),
-    )
+    entries = ", ".join(f"map_entries(coalesce({m}, cast(map() as map<string,string>)))" for m in ("grid", "sub.fields", "details"))
     rec = ingest.joined_records(p).select(
         "capture_id",
         "entity_num",
@@ -682,7 +677,7 @@ def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
         F.coalesce(F.col("sub.has_subtable"), F.lit(False)).alias("has_subtable"),
         F.coalesce("beneficiaries", F.lit("")).alias("beneficiaries"),
         F.coalesce(F.col("sub.sub_rows_text"), F.lit("")).alias("sub_rows_text"),
-        reshape.last_wins_map(entries).alias("fields"),
+        reshape.last_wins_map(f"concat({entries})").alias("fields"),
     )
     rec = storage.materialize(rec)
     order = F.struct("capture_id", "entity_num", "row_pos")

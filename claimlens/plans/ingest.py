@@ -101,7 +101,7 @@ def latest_details(parsed: DataFrame) -> DataFrame:
         *SLOT_KEY,
         F.col("v.detail_text").alias("detail_text"),
         F.col("v.beneficiaries").alias("beneficiaries"),
-        reshape.detail_field_map(F.col("v.detail_text")).alias("details"),
+        reshape.detail_field_map("v.detail_text").alias("details"),
     )
 
 
@@ -178,7 +178,7 @@ def joined_records(parsed: DataFrame, number: bool = True) -> DataFrame:
         "record_no", F.lit(None).cast("int")
     )
     rows = rows.withColumn(
-        "grid", reshape.bound_cells(F.coalesce("headers", F.array().cast("array<string>")), F.col("cells"))
+        "grid", reshape.bound_cells("coalesce(headers, cast(array() as array<string>))", "cells")
     )
     profiles = entity_profiles(parsed)
     joined = (

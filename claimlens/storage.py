@@ -39,11 +39,15 @@ def new_work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/claimlens/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write df once to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write df once as a Parquet table in the shared folder and read it back.
 
     Used where one expensive result (the HTML pass) feeds several branches of
-    a plan: Spark would otherwise recompute it once per branch.
+    a plan: Spark would otherwise recompute it once per branch. A Parquet table,
+    unlike an RDD checkpoint, lets every branch read only the columns it uses
+    and push its filters into the scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -34,7 +34,7 @@ def test_declared_total_patterns(spark, text, total):
 
 def _fields(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
-    return df.select(reshape.detail_field_map(F.col("t"))).head()[0]
+    return df.select(reshape.detail_field_map("t")).head()[0]
 
 
 def test_labelled_fields(spark):
@@ -71,7 +71,7 @@ def test_bound_cells_short_long_and_duplicate_headers(spark):
     df = spark.createDataFrame(
         [(["A", "B", "A"], ["1", "2", "3", "4"]), (["A", "B"], ["1"])], "h array<string>, c array<string>"
     )
-    got = [r[0] for r in df.select(reshape.bound_cells(F.col("h"), F.col("c"))).collect()]
+    got = [r[0] for r in df.select(reshape.bound_cells("h", "c")).collect()]
     assert got == [{"A": "3", "B": "2"}, {"A": "1"}]
 
 
