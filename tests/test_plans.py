@@ -77,3 +77,19 @@ def test_canonical_law(spark):
     base = audit.normalize_ledger(read_table(spark, tables_dir("0.01"), "claim_ledger"))
     s = audit.audit_summary(base).head()
     assert claims.canonical_claims(base).count() == s.total_rows - s.item_excess
+
+
+def test_staged_html_pass_is_read_as_a_pruned_parquet_table(spark):
+    from claimlens.plans import capture_jobs, ingest
+
+    staged = capture_jobs.parsed_materialized(spark, tables_dir("0.001"))
+    plan = _plan(ingest.ledger_rows(staged))
+    assert "ExistingRDD" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans
+    # Every branch reads a narrow slice of the staged pass, with its kind filter pushed.
+    for line in scans:
+        schema = line.split("ReadSchema: ", 1)[1]
+        assert schema.count(":") < 15, schema
+    assert any("EqualTo(kind,list)" in line for line in scans)
+    assert any("EqualTo(kind,detail)" in line for line in scans)
