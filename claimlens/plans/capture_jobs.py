@@ -559,6 +559,14 @@ def queue_rank_movement(spark: SparkSession, tables_dir: str, a: int = 1, b: int
     return history.queue_rank_movement(snaps, ends, a, b)
 
 
+def claim_payment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims newly paid or dropped from the queue between consecutive complete crawls of an entity."""
+    from claimlens.operators import history
+
+    snaps, ends = _snapshots_and_ends(spark, tables_dir)
+    return history.payment_progress(snaps, ends)
+
+
 def rank_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from claimlens.operators import history
 
