@@ -567,6 +567,14 @@ def claim_payment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.payment_progress(snaps, ends)
 
 
+def queue_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims that passed still-waiting claims between consecutive complete crawls of an entity."""
+    from claimlens.operators import history
+
+    snaps, ends = _snapshots_and_ends(spark, tables_dir)
+    return history.queue_jumps(snaps, ends)
+
+
 def rank_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from claimlens.operators import history
 
