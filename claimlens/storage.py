@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
@@ -45,9 +47,15 @@ def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     Used where one expensive result (the HTML pass) feeds several branches of
     a plan: Spark would otherwise recompute it once per branch. A Parquet table,
     unlike an RDD checkpoint, lets every branch read only the columns it uses
-    and push its filters into the scan.
+    and push its filters into the scan. The shuffle files behind it are no longer
+    needed then and are removed at once.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
