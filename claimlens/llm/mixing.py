@@ -38,7 +38,7 @@ def node_weight(level: str, weights: Mapping[str, Mapping[str, float]], siblings
         own = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(own)
     left = F.greatest(F.lit(1.0) - F.coalesce(F.sum(own).over(siblings), F.lit(0.0)), F.lit(0.0))
     others = F.sum(F.when(own.isNull(), F.col("tokens"))).over(siblings)
-    return F.coalesce(own, left * F.col("tokens") / others)
+    return F.coalesce(own, F.try_divide(left * F.col("tokens"), others))
 
 
 def fill(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:

@@ -128,7 +128,7 @@ def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     def shares(n: Column, parts: Column) -> Column:
         rest = F.aggregate(parts, n, lambda left, x: left - x)
-        return F.transform(F.concat(parts, F.array(rest)), lambda x: x / n)
+        return F.transform(F.concat(parts, F.array(rest)), lambda x: F.try_divide(x, n))
 
     every = [w for v in listed.values() for w in v]
     return (
