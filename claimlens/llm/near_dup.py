@@ -181,10 +181,9 @@ def components(links: DataFrame) -> DataFrame:
             up = jumps.select(F.col("id").alias("component"), "parent")
             trees = trees.join(up, "component", "left").select("id", F.coalesce("parent", "component").alias("component"))
         trees = materialize(trees, "trees")
-        to = lambda end: jumps.select(F.col("id").alias(end), F.col("parent").alias(f"root_{end}"))
         edges = materialize(
-            edges.join(to("a"), "a")
-            .join(to("b"), "b")
+            edges.join(jumps.select(F.col("id").alias("a"), F.col("parent").alias("root_a")), "a")
+            .join(jumps.select(F.col("id").alias("b"), F.col("parent").alias("root_b")), "b")
             .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
             .filter("a < b")
             .distinct(),
@@ -218,8 +217,7 @@ def near_duplicates(
     groups = bands.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = materialize(bands.join(groups, "band"), "shared-bands")
     first = shared.filter("id > a").select("a", F.col("id").alias("b")).distinct()
-    check = lambda pairs: confirmed(pairs, classes, docs, key, text, width, similarity)
-    found = materialize(check(first), "found-links")
+    found = materialize(confirmed(first, classes, docs, key, text, width, similarity), "found-links")
 
     trees = components(found)
     # pairs of members of one band that are still apart and haven't been compared
@@ -237,7 +235,7 @@ def near_duplicates(
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    more = materialize(check(pairs), "more-links")
+    more = materialize(confirmed(pairs, classes, docs, key, text, width, similarity), "more-links")
     trees = trees if more.isEmpty() else components(found.union(more))
 
     named = classes.join(trees, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))

@@ -114,10 +114,10 @@ def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     label = F.lower(F.col(lang).cast("string")) if lang in docs.columns else F.lit(None).cast("string")
     listed = {k: v.split() for k, v in sorted(COMMON_WORDS.items())}
     # without a label, the language whose common words the text holds most often
-    held = [
-        F.struct(F.size(F.filter("__hits", lambda w, v=v: w.isin(v))).alias("n"), F.lit(k).alias("k"))
-        for k, v in listed.items()
-    ]
+    def held(words: list[str]) -> Column:
+        return F.size(F.filter("__hits", lambda w: w.isin(words)))
+
+    counted = [F.struct(held(v).alias("n"), F.lit(k).alias("k")) for k, v in listed.items()]
     common = F.lit(None).cast("array<string>")
     for k, v in listed.items():
         common = F.when(F.col("__lang") == k, F.array(*map(F.lit, v))).otherwise(common)
@@ -136,7 +136,7 @@ def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         .withColumn(
             "__lang",
             F.when(label.isin(list(listed)), label)
-            .when(label.isNull(), F.array_max(F.array(*held))["k"])
+            .when(label.isNull(), F.array_max(F.array(*counted))["k"])
             .otherwise(OTHER),
         )
         .withColumn("__list", common)
