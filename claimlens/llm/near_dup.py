@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from claimlens.llm.words import mix, word_keys
-from claimlens.storage import materialize
+from claimlens.storage import discard, materialize
 
-BANDS, ROWS = 32, 5  # at a similarity of 0.8 a link is missed by all bands once in 300,000
+BANDS, ROWS = 50, 7  # at a similarity of 0.8 a link is missed by all bands once in 130,000
 REGISTERS = BANDS * ROWS
 SCALE = 1.001  # ratio of neighbouring register values
 TOP = 2**16 - 1
-#: Estimates spread by 0.032 around a similarity of 0.8; links estimated this far below the limit are no links.
-ESTIMATE_MARGIN = 0.2
+#: Estimates spread by 0.022 around a similarity of 0.8; links estimated this far below the limit are no links.
+ESTIMATE_MARGIN = 0.15
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         runs = keys.copy()
         with np.errstate(over="ignore"):
             for k in range(1, width):
-                runs[: len(keys) - k] = mix(runs[: len(keys) - k] * np.uint64(0x9FB21C651E98DF25) + keys[k:])
+                n = max(0, len(keys) - k)
+                runs[:n] = mix(runs[:n] * np.uint64(0x9FB21C651E98DF25) + keys[k:])
         for start, stop in zip(bounds[:-1], bounds[1:]):
             if stop - start >= width:
                 yield np.unique(runs[start : stop - width + 1])
@@ -192,6 +193,32 @@ def components(links: DataFrame) -> DataFrame:
     return trees if trees is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
+def pairs_apart(shared: DataFrame, trees: DataFrame, similarity: float, every_pair: bool) -> DataFrame:
+    """Pairs (a, b) from one band that are in different components so far.
+
+    Members outside a band's largest component meet one member of that component,
+    another one in each band; with `every_pair` they meet all members elsewhere.
+    """
+    at = shared.join(trees, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("component"))
+    parts = at.groupBy("band", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("some")
+    )
+    largest = parts.groupBy("band").agg(
+        F.max(F.struct("n", "component", "some")).alias("main"), F.count(F.lit(1)).alias("parts")
+    )
+    split = largest.filter("parts > 1").select("band", F.col("main.component").alias("main"), F.col("main.some").alias("some"))
+    apart = at.join(split, "band")
+    outside = apart.filter("component != main")
+    if every_pair:
+        others = outside.select(
+            "band", F.col("id").alias("some"), F.col("component").alias("other"), F.col("size").alias("other_size")
+        )
+        # the smaller set can't be less than `similarity` of the larger one
+        alike = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
+        outside = apart.drop("some").join(others, "band").filter((F.col("component") != F.col("other")) & alike)
+    return outside.select(F.least("id", "some").alias("a"), F.greatest("id", "some").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -204,39 +231,31 @@ def near_duplicates(
     nothing and keep a null component; rows that repeat a key share its fate.
 
     Equal sets form one class first, whatever their number. Within a band, members
-    are compared with the smallest one. Members left in other components are then
-    compared with all members of the rest, so only groups that aren't yet joined
-    cost more than one comparison a member.
+    are compared with the smallest one, and those that aren't joined by that with
+    another member in each band. Only members that are still apart then are compared
+    with all others of their bands.
     """
     rows = materialize(sketch(docs, key, text, width), "sketches")
     usable = rows.filter("n_shingles > 0 and id is not null")
     classes = materialize(
         usable.groupBy("n_shingles", "digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "classes"
     )
-    bands = materialize(classes.select("id", F.explode(band_keys(F.col("sketch"))).alias("band")), "bands")
-    groups = bands.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = materialize(bands.join(groups, "band"), "shared-bands")
-    first = shared.filter("id > a").select("a", F.col("id").alias("b")).distinct()
-    found = materialize(confirmed(first, classes, docs, key, text, width, similarity), "found-links")
-
-    trees = components(found)
-    # pairs of members of one band that are still apart and haven't been compared
-    at = shared.join(trees, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = at.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = materialize(at.join(split.select("band"), "band"), "apart")
-    main = apart.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = main.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    rest = apart.join(main, "band").filter("component != main")
-    rest = rest.select("band", F.col("id").alias("x"), F.col("component").alias("other"))
-    pairs = (
-        apart.join(rest, "band")
-        .filter("component != other")
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
+    bands = classes.select("id", F.col("n_shingles").alias("size"), F.explode(band_keys(F.col("sketch"))).alias("band"))
+    groups = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = materialize(bands.join(groups.drop("n"), "band"), "shared-bands")
+    compared = materialize(
+        shared.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "compared"
     )
-    more = materialize(confirmed(pairs, classes, docs, key, text, width, similarity), "more-links")
-    trees = trees if more.isEmpty() else components(found.union(more))
+    links = materialize(confirmed(compared, classes, docs, key, text, width, similarity), "found-links")
+    trees = components(links)
+    for every_pair in (False, True):
+        pairs = pairs_apart(shared, trees, similarity, every_pair).join(compared, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs-apart")
+        more = materialize(confirmed(pairs, classes, docs, key, text, width, similarity), "more-links")
+        compared = compared.union(pairs)
+        if not more.isEmpty():
+            links = links.union(more)
+            trees = components(links)
 
     named = classes.join(trees, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
     return (
