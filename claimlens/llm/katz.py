@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.words import mix, word_keys
-from claimlens.storage import materialize
+from claimlens.storage import discard, materialize
 
 START, END = np.uint64(1), np.uint64(2)  # keys of the marks before and after a text
-CHUNK_TOKENS = 2_000_000  # tokens sorted and packed at a time
+CHUNK_TOKENS = 1_000_000  # tokens sorted and packed at a time
 BUCKET_BYTES = 24_000_000  # text whose n-grams share a bucket, roughly
 DISCOUNTED = 5  # counts up to this one are discounted
 
@@ -90,6 +90,25 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.empty(0, kind)
 
 
+def pack_small(values: np.ndarray) -> bytes:
+    """As `pack`, with all first bytes before all second ones: those of small numbers are 0."""
+    return pack(values.view(np.uint8).reshape(len(values), -1).T.ravel())
+
+
+def unpack_small(data: bytes, kind: str) -> np.ndarray:
+    planes = unpack(data, "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending keys, as their differences."""
+    return pack_small(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return unpack_small(data, "<u8").cumsum(dtype=np.uint64)
+
+
 def cuts(sorted_keys: np.ndarray, bits: int) -> np.ndarray:
     """Where the buckets begin and end in sorted keys; a bucket is a range of keys."""
     edges = np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - bits)
@@ -109,7 +128,7 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
                 found, at, times = np.unique(grams, return_index=True, return_counts=True)
                 edge = cuts(found, bits)
                 parts = [
-                    (b, n, pack(first[at[i:j]]), pack(last[at[i:j]]), pack(found[i:j]), pack(times[i:j].astype("<u4")))
+                    (b, n, pack(first[at[i:j]]), pack(last[at[i:j]]), pack(found[i:j]), pack_small(times[i:j].astype("<u4")))
                     for b, (i, j) in enumerate(zip(edge[:-1], edge[1:]))
                     if j > i
                 ]
@@ -127,7 +146,7 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
 
     def total(messages: pa.Table) -> pa.Table:
         level = messages["level"][0].as_py()
-        times = np.concatenate([unpack(x.as_py(), "<u4") for x in messages["times"]])
+        times = np.concatenate([unpack_small(x.as_py(), "<u4") for x in messages["times"]])
         if level == 1:
             grams = np.concatenate([unpack(x.as_py(), "<u8") for x in messages["gram"]])
             first, last = np.zeros_like(grams), grams
@@ -206,7 +225,7 @@ def train(docs: DataFrame, order: int = 2, min_count: int = 2, key: str = "doc_i
     model = words.select(
         "level", "gram", "n", F.when(~start, F.log10(discounted(1) / (tokens + 1))).alias("log_p"), F.lit(0.0).alias("gain")
     ).withColumn("gain", F.coalesce("log_p", F.lit(0.0)))
-    done = []
+    done, used = [], [counts]
     for level in range(2, order + 1):
         shorter = materialize(model, "ngram-level")
         context = shorter.select(F.col("gram").alias("context"), F.col("n").alias("context_n"))
@@ -225,6 +244,7 @@ def train(docs: DataFrame, order: int = 2, min_count: int = 2, key: str = "doc_i
         backoff = materialize(
             grams.groupBy("context").agg(F.log10(left / unseen).alias("log_backoff")), "backoff-weights"
         )
+        used += [shorter, grams, backoff]
         done.append(
             shorter.join(backoff.withColumnRenamed("context", "gram"), "gram", "left").select(
                 "level", "gram", "n", (F.col("gain") + F.coalesce("log_backoff", F.lit(0.0))).alias("value")
@@ -237,6 +257,7 @@ def train(docs: DataFrame, order: int = 2, min_count: int = 2, key: str = "doc_i
     for level in done:
         table = table.unionByName(level)
     table = materialize(table, "ngram-model")
+    discard(*used)
     first = table.filter((F.col("level") == 1) & start).first()
     return Model(table, order, tokens, types, log_unknown, first["value"] if first else 0.0, bits)
 
@@ -270,7 +291,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     if j > i:
                         starts = np.flatnonzero(np.concatenate([[True], grams[i + 1 : j] != grams[i : j - 1]]))
                         runs = np.diff(np.append(starts, j - i)).astype("<u4")
-                        out.append((task + number, b, n, len(ids), pack(grams[i:j][starts]), pack(runs), pack(rows[i:j]), None))
+                        out.append((task + number, b, n, len(ids), pack_sorted(grams[i:j][starts]), pack_small(runs), pack_small(rows[i:j]), None))
                 if n == 1:  # the ids travel once, with a bucket that only carries them
                     packed = pa.ipc.new_stream(sink := pa.BufferOutputStream(), names.schema)
                     packed.write_batch(names)
@@ -280,14 +301,39 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     [pa.array(c, t) for c, t in zip(zip(*out), (f.type for f in ASKED))], schema=ASKED
                 )
 
+    def pack_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            level = batch.column(0).to_numpy()
+            keys = batch.column(1).to_numpy().view(np.uint64)
+            n, value = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            out = []
+            for at_level in np.unique(level):
+                by_key = np.flatnonzero(level == at_level)
+                by_key = by_key[np.argsort(keys[by_key])]
+                edge = cuts(keys[by_key], bits)
+                for b, (i, j) in enumerate(zip(edge[:-1], edge[1:])):
+                    if j > i:
+                        at = by_key[i:j]
+                        out.append((b, at_level, pack_sorted(keys[at]), pack_small(n[at]), pack_small(value[at])))
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*out), VALUES)], schema=VALUES
+                )
+
     def answer(messages: pa.Table, values: pa.Table) -> pa.Table:
         tables = {}
-        level_of = values["level"].to_numpy()
-        for n in np.unique(level_of):
-            part = values.filter(pa.array(level_of == n))
-            grams = part["gram"].to_numpy().view(np.uint64)
+        for n in set(values["level"].to_pylist()):
+            parts = [x for x in values.to_pylist() if x["level"] == n]
+            grams = np.concatenate([unpack_sorted(x["grams"]) for x in parts])
             by_key = np.argsort(grams)
-            tables[n] = grams[by_key], part["value"].to_numpy()[by_key], part["n"].to_numpy()[by_key]
+            tables[n] = tuple(
+                x[by_key]
+                for x in (
+                    grams,
+                    np.concatenate([unpack_small(x["value"], "<f8") for x in parts]),
+                    np.concatenate([unpack_small(x["n"], "<i8") for x in parts]),
+                )
+            )
         none = np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64)
         out = []
         for m in messages.to_batches():
@@ -295,30 +341,35 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 *(m.column(c).to_pylist() for c in ("chunk", "level", "size", "grams", "runs", "rows", "names"))
             ):
                 if names is not None:
-                    out.append((chunk, size, None, None, None, None, names))
+                    out.append((chunk, size, None, None, None, None, None, names))
                     continue
                 known, value, n = tables.get(level, none)
-                wanted, runs, rows = unpack(keys, "<u8"), unpack(runs, "<u4"), unpack(rows, "<u4")
+                wanted, runs, rows = unpack_sorted(keys), unpack_small(runs, "<u4"), unpack_small(rows, "<u4")
                 at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
                 found = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
                 gain = np.where(found, value[at] if len(known) else 0.0, log_unknown if level == 1 else 0.0)
-                sums = np.bincount(rows, np.repeat(gain, runs), size)
+                # only the documents that sent something get an answer
+                touched, rows = np.unique(rows, return_inverse=True)
+                sums = pack_small(np.bincount(rows, np.repeat(gain, runs)))
                 base = seen = every = None
                 if level == 1:
                     count = np.where(found, n[at] if len(known) else 0, 0)
-                    base = np.bincount(rows, np.repeat(np.log10((count + 0.1) / scale), runs), size).tobytes()
-                    seen = np.bincount(rows, np.repeat(found, runs), size).astype("<i8").tobytes()
-                    every = np.bincount(rows, minlength=size).astype("<i8").tobytes()
-                out.append((chunk, size, sums.tobytes(), base, seen, every, None))
+                    base = pack_small(np.bincount(rows, np.repeat(np.log10((count + 0.1) / scale), runs)))
+                    seen = pack_small(np.bincount(rows, np.repeat(found, runs)).astype("<i8"))
+                    every = pack_small(np.bincount(rows).astype("<i8"))
+                out.append((chunk, size, pack_small(touched), sums, base, seen, every, None))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), ANSWERED)] if out else [[]] * len(ANSWERED), schema=ANSWERED)
 
     def add_up(answers: pa.Table) -> pa.Table:
         size = answers["size"][0].as_py()
-        sums = {}
-        for column, kind in (("sums", "<f8"), ("base", "<f8"), ("seen", "<i8"), ("every", "<i8")):
-            sums[column] = np.zeros(size, kind)
-            for part in sorted(x for x in answers[column].to_pylist() if x):  # one order of addition, whatever arrived first
-                sums[column] += np.frombuffer(part, kind)
+        kinds = {"sums": "<f8", "base": "<f8", "seen": "<i8", "every": "<i8"}
+        sums = {column: np.zeros(size, kind) for column, kind in kinds.items()}
+        # sorted, so that sums are added in one order whatever arrived first
+        for part in sorted((x for x in answers.to_pylist() if x["rows"]), key=lambda x: (x["rows"], x["sums"])):
+            rows = unpack_small(part["rows"], "<u4")
+            for column, kind in kinds.items():
+                if part[column]:
+                    sums[column][rows] += unpack_small(part[column], kind)
         names = next(x for x in answers["names"].to_pylist() if x)
         ids = pa.ipc.open_stream(names).read_all()["id"]
         return pa.table(
@@ -327,11 +378,13 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     asked = texts.mapInArrow(ask, "chunk long, bucket int, level int, size int, grams binary, runs binary, rows binary, names binary")
-    values = model.grams.withColumn("bucket", F.shiftrightunsigned("gram", 64 - bits).cast("int"))
+    values = model.grams.select("level", "gram", "n", "value").mapInArrow(
+        pack_values, "bucket int, level int, grams binary, n binary, value binary"
+    )
     answers = (
         asked.groupBy("bucket")
         .cogroup(values.groupBy("bucket"))
-        .applyInArrow(answer, "chunk long, size int, sums binary, base binary, seen binary, every binary, names binary")
+        .applyInArrow(answer, "chunk long, size int, rows binary, sums binary, base binary, seen binary, every binary, names binary")
     )
     return (
         answers.groupBy("chunk")
@@ -344,8 +397,9 @@ ASKED = pa.schema(
     [("chunk", pa.int64()), ("bucket", pa.int32()), ("level", pa.int32()), ("size", pa.int32())]
     + [(c, pa.binary()) for c in ("grams", "runs", "rows", "names")]
 )
+VALUES = pa.schema([("bucket", pa.int32()), ("level", pa.int32())] + [(c, pa.binary()) for c in ("grams", "n", "value")])
 ANSWERED = pa.schema(
-    [("chunk", pa.int64()), ("size", pa.int32())] + [(c, pa.binary()) for c in ("sums", "base", "seen", "every", "names")]
+    [("chunk", pa.int64()), ("size", pa.int32())] + [(c, pa.binary()) for c in ("rows", "sums", "base", "seen", "every", "names")]
 )
 
 
