@@ -17,7 +17,7 @@ from claimlens.storage import materialize
 
 LEVELS = ("domain", "lang", "source")
 NO_VALUE = "\u0000none"  # a node of its own for rows without a value
-BUCKET_ROWS = 20_000  # rows of a leaf that are put in order together
+BUCKET_ROWS = 2_000  # rows of a leaf that are put in order together
 
 
 def word_count(text: Column) -> Column:
