@@ -131,7 +131,7 @@ def attach_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "entity_num",
         "row_pos",
         *[
-            F.coalesce(F.col(f"profile.{f}"), F.lit(layout.PROFILE_PLACEHOLDER)).alias(f)
+            F.coalesce(F.nullif(F.trim(f"profile.{f}"), F.lit("")), F.lit(layout.PROFILE_PLACEHOLDER)).alias(f)
             for f, _ in page_html.PROFILE_FIELDS
         ],
         F.coalesce(~F.col("profile.unavailable"), F.lit(True)).alias("list_available"),
@@ -139,10 +139,11 @@ def attach_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_row_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row with its latest fragments, also when those are cut short or hold nothing."""
     p = parsed_materialized(spark, tables_dir)
     rows = ingest.numbered_rows(p).select(*ingest.SLOT_KEY)
-    joined = rows.join(ingest.latest_subtables(p), ingest.SLOT_KEY, "left").join(
-        ingest.latest_details(p), ingest.SLOT_KEY, "left"
+    joined = rows.join(ingest.latest_subtables(p, usable=False), ingest.SLOT_KEY, "left").join(
+        ingest.latest_details(p, usable=False), ingest.SLOT_KEY, "left"
     )
     return joined.select(
         *ingest.SLOT_KEY,
@@ -246,16 +247,6 @@ def record_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def record_completeness_by_entity(completeness: DataFrame) -> DataFrame:
-    """Per capture and entity: records, and how many have a subtable, panel and beneficiaries."""
-    return completeness.groupBy("capture_id", "entity_num").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("subtable_rows") > 0).alias("with_subtable"),
-        F.count_if("has_panel").alias("with_panel"),
-        F.count_if("has_beneficiaries").alias("with_beneficiaries"),
-    )
-
-
 def selector_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = extract.usable_list_pages(parsed(spark, tables_dir, ("list",)))
     checks = pages.select(F.explode("checks").alias("c")).select("c.*")
@@ -651,23 +642,11 @@ def validate_declared_totals(
 
 # ---- workbook export -----------------------------------------------------------------
 
-# Leading and trailing workbook columns, with the record field each one shows.
-EXPORT_LEADING = (
-    ("Entidade #", "entity_num"),
-    ("Ente Devedor Principal", "principal_debtor"),
-    ("Ente Devedor", "debtor"),
-    ("Regime de Pagamento", "payment_regime"),
-    ("Lei Pequeno Valor", "small_claim_law"),
-    ("Ordem Crono. Disponível", "list_available"),
-    ("Registro #", "record_no"),
-    ("_Página Extraída", "page_no"),
-    ("_XPath ID", "row_pos"),
-)
-EXPORT_TRAILING = (
-    ("Tem Subtabela", "has_subtable"),
-    ("Beneficiários", "beneficiaries"),
-    ("Subtabela - Linhas", "sub_rows_text"),
+# Record fields before and after the columns of the discovered keys.
+EXPORT_FIRST = (
+    "entity_num", *(f for f, _ in page_html.PROFILE_FIELDS), "list_available", "record_no", "page_no", "row_pos",
 )
+EXPORT_LAST = ("has_subtable", "beneficiaries", "sub_rows_text")
 
 
 def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -713,9 +692,9 @@ def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
         return F.coalesce(c.cast("string"), F.lit(""))
 
     wide = rec.orderBy(order).select(
-        *[shown(f).alias(label) for label, f in EXPORT_LEADING],
+        *[shown(f).alias(f) for f in EXPORT_FIRST],
         *[F.coalesce(F.col("fields")[k], F.lit("")).alias(k) for k in keys],
-        *[shown(f).alias(label) for label, f in EXPORT_TRAILING],
+        *[shown(f).alias(f) for f in EXPORT_LAST],
     )
     out = target or storage.new_work_dir(spark, "export_wide")
     wide.write.option("header", "true").csv(out)

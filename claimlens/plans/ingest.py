@@ -79,24 +79,23 @@ def numbered_rows(parsed: DataFrame) -> DataFrame:
     return kept.join(numbers, SLOT_KEY)
 
 
-def _usable_fragments(parsed: DataFrame, kind: str, found: str) -> DataFrame:
-    return parsed.where(
-        (F.col("kind") == kind) & ~F.col("truncated") & F.col(found).isNotNull()
-    )
+def _fragments(parsed: DataFrame, kind: str, found: str, usable: bool) -> DataFrame:
+    of_kind = parsed.where(F.col("kind") == kind)
+    return of_kind.where(~F.col("truncated") & F.col(found).isNotNull()) if usable else of_kind
 
 
-def latest_subtables(parsed: DataFrame) -> DataFrame:
-    """The latest usable subtable of each slot, flattened (only the winner is flattened)."""
-    subs = _usable_fragments(parsed, "subtable", "container_rank")
+def latest_subtables(parsed: DataFrame, usable: bool = True) -> DataFrame:
+    """The latest subtable of each slot (by default of the usable ones), flattened."""
+    subs = _fragments(parsed, "subtable", "container_rank", usable)
     won = latest(subs, SLOT_KEY, F.struct("sub_headers", "sub_rows")).select(*SLOT_KEY, "v.*")
     return reshape.with_flat_subtable(won, "sub_headers", "sub_rows", "sub").select(
         *SLOT_KEY, "sub", F.size("sub_rows").alias("sub_n_rows")
     )
 
 
-def latest_details(parsed: DataFrame) -> DataFrame:
-    """The latest usable detail panel of each slot, with its labelled fields as a map."""
-    dets = _usable_fragments(parsed, "detail", "panel_rank")
+def latest_details(parsed: DataFrame, usable: bool = True) -> DataFrame:
+    """The latest detail panel of each slot (by default of the usable ones), with its labelled fields as a map."""
+    dets = _fragments(parsed, "detail", "panel_rank", usable)
     return latest(dets, SLOT_KEY, F.struct("detail_text", "beneficiaries")).select(
         *SLOT_KEY,
         F.col("v.detail_text").alias("detail_text"),

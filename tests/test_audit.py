@@ -11,7 +11,7 @@ from claimlens.operators import audit
 from claimlens.operators import audit_sql as sql
 from claimlens.plans import ledger_audit as jobs
 
-from conftest import duck, duck_rows, spark_rows, tables_dir
+from register_tables import duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (jobs.repeated_items, sql.REPEATED_ITEMS_SQL),

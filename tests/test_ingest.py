@@ -157,12 +157,35 @@ def test_wide_export_has_a_column_per_discovered_key(spark, scratch_dir, monkeyp
     # Row 1's subtable has a key/value pair, which wins over its headers.
     for label in ("Precatório Nº", "Situação", "Subtabela - 1 Ordem Cronológica:", "Subtabela - a", "Credor Principal"):
         assert label in cols
-    assert cols[:2] == ["Entidade #", "Ente Devedor Principal"] and cols[-3:] == [
-        "Tem Subtabela", "Beneficiários", "Subtabela - Linhas"]
+    assert cols[:2] == ["entity_num", "principal_debtor"] and cols[-3:] == [
+        "has_subtable", "beneficiaries", "sub_rows_text"]
     rows = wide.collect()
     assert len(rows) == 4
     first = rows[0].asDict()
-    assert first["Situação"] == "Pago" and first["Tem Subtabela"] == "Sim" and first["Subtabela - a"] == ""
+    assert first["Situação"] == "Pago" and first["has_subtable"] == "Sim" and first["Subtabela - a"] == ""
     assert rows[1]["Subtabela - a"] == "b" and rows[1]["Situação"] == "Novo"
     assert rows[3]["Credor Principal"] == ""
     assert len(spark.read.option("header", "true").csv(f"{scratch_dir}/wide").collect()) == 4
+
+
+def test_latest_fragment_wins_even_without_a_panel(spark, monkeypatch):
+    rows = [r.asDict() for r in captures(spark).collect()]
+    later = dict(next(r for r in rows if r["snapshot_id"] == 5), snapshot_id=50, html="<div>Carregando</div>")
+    later["captured_at"] += dt.timedelta(hours=1)
+    cut = dict(next(r for r in rows if r["snapshot_id"] == 4), snapshot_id=51, html='<div id="resultado:1')
+    cut["captured_at"] += dt.timedelta(hours=1)
+    df = spark.createDataFrame([*rows, later, cut], schemas.PAGE_CAPTURES)
+    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    got = {r.row_pos: r for r in capture_jobs.attach_row_details(spark, "unused").collect()}
+    assert sorted(got) == [0, 1, 2, 15]
+    assert got[0].detail_text == "" and got[0].beneficiaries == "" and got[0].has_subtable
+    assert not got[1].has_subtable and got[1].sub_rows_text == ""
+    assert (got[2].has_subtable, got[2].detail_text) == (False, "")
+
+
+def test_profile_fields_without_a_value_read_as_not_available(spark, monkeypatch):
+    df = captures(spark).withColumn("html", F.replace("html", F.lit("Lei 1/2000"), F.lit(" ")))
+    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    got = capture_jobs.attach_entity_profile(spark, "unused").collect()
+    assert len(got) == 4
+    assert {(r.principal_debtor, r.small_claim_law) for r in got} == {("Estado de Teste", "N/A")}

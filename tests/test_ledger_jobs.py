@@ -11,7 +11,7 @@ from claimlens.operators.numbering import record_numbers
 from claimlens.plans import ledger_jobs as jobs
 from claimlens.sources import tables
 
-from conftest import duck, duck_rows, spark_rows, tables_dir
+from register_tables import duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (tables.scan_ledger, sql.SCAN_LEDGER_SQL),

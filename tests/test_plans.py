@@ -9,7 +9,7 @@ from claimlens.operators import audit, claims, progress
 from claimlens.plans import ledger_audit, ledger_jobs
 from claimlens.sources.tables import read_table
 
-from conftest import spark_rows, tables_dir
+from register_tables import spark_rows, tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInArrow", "MapInPandas")
 
