@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
@@ -28,6 +28,14 @@ TOP = 2**16 - 1
 ESTIMATE_MARGIN = 0.15
 
 
+def sequence_key(keys: np.ndarray) -> np.ndarray:
+    """One key for a whole sequence of word keys."""
+    key = np.array([len(keys)], np.uint64)
+    for word in keys:
+        key = mix(key * np.uint64(31) ^ word)
+    return key
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct keys of the shingles of each text.
 
@@ -44,10 +52,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             if stop - start >= width:
                 yield np.unique(runs[start : stop - width + 1])
             elif stop > start:
-                short = np.uint64(stop - start)
-                for key in keys[start:stop]:
-                    short = mix(np.array([short * np.uint64(31) ^ key]))[0]
-                yield np.array([short], np.uint64)
+                yield sequence_key(keys[start:stop])
             else:
                 yield np.empty(0, np.uint64)
 
@@ -193,32 +198,73 @@ def components(links: DataFrame) -> DataFrame:
     return trees if trees is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
-def pairs_apart(shared: DataFrame, trees: DataFrame, similarity: float, every_pair: bool) -> DataFrame:
-    """Pairs (a, b) from one band that are in different components so far.
+def members_apart(shared: DataFrame, trees: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components so far, with their component.
 
-    Members outside a band's largest component meet one member of that component,
-    another one in each band; with `every_pair` they meet all members elsewhere.
+    `main` is the band's largest component and `some` one of its members, another one
+    in each band. Bands of two are left out: their only pair has been compared.
     """
     at = shared.join(trees, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("component"))
     parts = at.groupBy("band", "component").agg(
         F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("some")
     )
     largest = parts.groupBy("band").agg(
-        F.max(F.struct("n", "component", "some")).alias("main"), F.count(F.lit(1)).alias("parts")
+        F.max(F.struct("n", "component", "some")).alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members")
     )
-    split = largest.filter("parts > 1").select("band", F.col("main.component").alias("main"), F.col("main.some").alias("some"))
-    apart = at.join(split, "band")
+    split = largest.filter("parts > 1 and members > 2")
+    return at.join(split.select("band", F.col("main.component").alias("main"), F.col("main.some").alias("some")), "band")
+
+
+def pairs_with_main(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member outside a band's largest component with one member of that."""
     outside = apart.filter("component != main")
-    if every_pair:
-        others = outside.select(
-            "band", F.col("id").alias("some"), F.col("component").alias("other"), F.col("size").alias("other_size")
-        )
-        # the smaller set can't be less than `similarity` of the larger one
-        alike = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
-        outside = apart.drop("some").join(others, "band").filter((F.col("component") != F.col("other")) & alike)
     return outside.select(F.least("id", "some").alias("a"), F.greatest("id", "some").alias("b")).distinct()
 
 
+def rare_shingles(docs: DataFrame, ids: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
+    """(id, size, shingle, place): the shingles by which each document of `ids` can be found.
+
+    A document's shingles are ranked from the rarest among `ids` to the commonest. Of
+    two linked sets the first shared shingle in this order has a place among the
+    1 - `similarity` rarest of both. Shingles that no other document has are left out
+    after ranking.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owner, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)):
+                for i in range(0, len(s), 100_000):
+                    part = pa.array(s[i : i + 100_000].view(np.int64))
+                    same = [pa.array(np.full(len(part), value, np.int64)) for value in (owner, len(s))]
+                    yield pa.RecordBatch.from_arrays([*same, part], ["id", "size", "shingle"])
+
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    one_each = texts.join(ids, "id").groupBy("id").agg(F.min("text").alias("text"))
+    found = materialize(one_each.mapInArrow(run, "id long, size long, shingle long"), "shingles-apart")
+    shared = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = found.join(shared, "shingle", "left").withColumn(
+        "place", F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    )
+    early = F.col("place") <= (1 - similarity) * F.col("size") + 1 + 1e-6
+    return ranked.filter(early & F.col("n").isNotNull()).select("id", "size", "shingle", "place")
+
+
+def possible_pairs(apart: DataFrame, rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different components that may reach the similarity.
+
+    Two sets with a similarity of s share at least s / (1 + s) of their summed sizes.
+    Nothing before their first shared shingle counts towards that, so it has to come
+    early enough in both. Copies of one text that each differ from it in many places
+    of their own, which are the bulk of the pairs in large groups, never meet.
+    """
+    parts = apart.groupBy("id").agg(F.first("component").alias("component"), F.max(F.expr("component != main")).alias("outside"))
+    placed = rare.join(parts, "id").withColumn("rest", F.col("size") - F.col("place") + 1)
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "rest")])
+    enough = F.least("rest", "other_rest") * (1 + similarity) >= similarity * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = placed.filter("outside").join(others, "shingle").filter((F.col("component") != F.col("other_component")) & enough)
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -232,8 +278,8 @@ def near_duplicates(
 
     Equal sets form one class first, whatever their number. Within a band, members
     are compared with the smallest one, and those that aren't joined by that with
-    another member in each band. Only members that are still apart then are compared
-    with all others of their bands.
+    another member in each band. Members that are still apart then are compared with
+    all others that share one of their rare shingles, which no link can do without.
     """
     rows = materialize(sketch(docs, key, text, width), "sketches")
     usable = rows.filter("n_shingles > 0 and id is not null")
@@ -248,15 +294,21 @@ def near_duplicates(
     )
     links = materialize(confirmed(compared, classes, docs, key, text, width, similarity), "found-links")
     trees = components(links)
-    for every_pair in (False, True):
-        pairs = pairs_apart(shared, trees, similarity, every_pair).join(compared, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs-apart")
+
+    def confirm_more(pairs: DataFrame) -> None:
+        nonlocal compared, links, trees
+        pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "pairs-apart")
         more = materialize(confirmed(pairs, classes, docs, key, text, width, similarity), "more-links")
         compared = compared.union(pairs)
         if not more.isEmpty():
             links = links.union(more)
             trees = components(links)
 
+    confirm_more(pairs_with_main(members_apart(shared, trees)))
+    apart = materialize(members_apart(shared, trees), "members-apart")
+    rare = rare_shingles(docs, apart.select("id").distinct(), key, text, width, similarity)
+    confirm_more(possible_pairs(apart, materialize(rare, "rare-shingles"), similarity))
+
     named = classes.join(trees, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
     return (
         rows.join(named, ["n_shingles", "digest"], "left")

@@ -128,6 +128,25 @@ def test_near_duplicates_equal_brute_force(spark, prose, width):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for g in group})
 
 
+def test_rare_shingles_find_every_link_and_spare_distant_copies(spark):
+    random.seed(11)
+    base = [f"t{i}" for i in range(100)]
+    texts = []
+    for edits in [*range(8)] * 4 + [20] * 60:  # 20 changed words leave two copies a similarity under 0.5
+        words = base[: random.randint(85, 100)]
+        for at in random.sample(range(len(words)), edits):
+            words[at] = f"edit{random.randrange(30 if edits < 8 else 10**6)}"
+        texts.append(" ".join(words))
+    sets = [shingles(t, 2) for t in texts]
+    linked = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    apart = docs.selectExpr("doc_id as id", "doc_id as component", "-1L as main")
+    rare = near_dup.rare_shingles(docs, apart.select("id"), "doc_id", "text", 2, 0.8)
+    found = {(r["a"], r["b"]) for r in near_dup.possible_pairs(apart, rare, 0.8).collect()}
+    assert linked and linked <= found
+    assert not any(i >= 32 and j >= 32 for i, j in found)
+
+
 def test_long_chains_of_links_take_few_rounds(spark, monkeypatch):
     rounds = []
     write = near_dup.materialize
