@@ -130,7 +130,8 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key: str,
             packed = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "members"])
 
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # a table of its own tells Spark its size, so that few ids don't make it shuffle all texts
+    needed = materialize(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-ids")
     members = materialize(
         docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
         .join(needed, "id")
@@ -306,7 +307,8 @@ def near_duplicates(
 
     confirm_more(pairs_with_main(members_apart(shared, trees)))
     apart = materialize(members_apart(shared, trees), "members-apart")
-    rare = rare_shingles(docs, apart.select("id").distinct(), key, text, width, similarity)
+    ids = materialize(apart.select("id").distinct(), "ids-apart")
+    rare = rare_shingles(docs, ids, key, text, width, similarity)
     confirm_more(possible_pairs(apart, materialize(rare, "rare-shingles"), similarity))
 
     named = classes.join(trees, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
