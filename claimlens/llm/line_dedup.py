@@ -2,7 +2,8 @@
 
 A line that a large share of a site's pages repeat is a menu, a footer or a
 notice, whatever it says; the same line on few pages is content. Lines are
-counted per site, once a page, and pages lose the lines above the ratio.
+counted per site, once for each different page, and pages lose the lines above the
+ratio.
 """
 
 from __future__ import annotations
@@ -25,22 +26,31 @@ def boilerplate_lines(
 ) -> DataFrame:
     """One row per site with an array of the keys of its boilerplate lines.
 
-    A line is boilerplate when at least `min_pages` pages of the site hold it and
-    they are more than `max_ratio` of the site's pages. The array stays short: a
-    site has at most (mean lines a page / max_ratio) such lines. Blank lines
-    never count. Pages without a site form a site of their own.
+    A line is boilerplate when at least `min_pages` different pages of the site hold
+    it and they are more than `max_ratio` of the site's different pages. Pages with
+    the same lines are copies of one page: however many there are, they show only
+    once that a line is repeated. The array stays short: a site has at most (mean
+    lines a page / max_ratio) such lines. Blank lines never count. Pages without a
+    site form a site of their own.
     """
     blank = line_key(F.lit(""))
-    lines = F.filter(F.array_distinct(F.transform(F.split(F.col(text), "\n"), line_key)), lambda k: k != blank)
-    totals = docs.groupBy(F.col(site).alias("__of")).agg(F.count(F.lit(1)).alias("total"))
-    often = (
-        docs.select(F.col(site).alias("site"), F.explode(lines).alias("line"))
+    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_key)
+    # every page gets a blank line, whose count is that of the site's pages
+    pages = docs.select(
+        F.col(site).alias("site"), F.array_sort(F.array_union(lines, F.array(blank))).alias("lines")
+    ).select("site", "lines", F.xxhash64("lines").alias("page"))
+    counts = materialize(
+        pages.select("site", "page", F.explode("lines").alias("line"))
+        .distinct()
         .groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .filter(F.col("pages") >= min_pages)
+        .filter((F.col("pages") >= min_pages) | (F.col("line") == blank)),
+        "line-counts",
     )
+    totals = counts.filter(F.col("line") == blank).select(F.col("site").alias("__of"), F.col("pages").alias("total"))
     return (
-        often.join(totals, F.col("site").eqNullSafe(F.col("__of")))
+        counts.filter(F.col("line") != blank)
+        .join(totals, F.col("site").eqNullSafe(F.col("__of")))
         .filter(F.col("pages") > F.col("total") * max_ratio)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
@@ -58,7 +68,7 @@ def drop_boilerplate(
     """The same rows with boilerplate lines removed from `text`, and how many were.
 
     The remaining lines keep their order and spelling. Null texts stay null; a
-    text of boilerplate alone becomes empty. Repeated rows each count as a page
+    text of boilerplate alone becomes empty. Repeated rows count as one page
     and each come back. Other columns pass through, whatever their names.
     `dropped=None` leaves the count out.
     """

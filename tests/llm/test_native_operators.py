@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import licenses, line_dedup, main_text, mixing, neighbours, quality, sharding
+from claimlens.llm import licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the plan of the city was to open a road and it is on the map that was made for it by the council"
@@ -75,6 +75,15 @@ def test_site_boilerplate_goes_and_content_stays(spark):
     assert line_dedup.drop_boilerplate(frame(spark, [])).count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    story = "\n".join(f"{PROSE} in part {i}" for i in range(5))
+    texts = [f"Home | About\n{PROSE} {i}\nplace w{i} of the list x{i}" for i in range(400)] + [f"Home | About\n{story}"] * 30
+    out = line_dedup.drop_boilerplate(frame(spark, texts), dropped=None)
+    assert {r["text"] for r in out.filter("doc_id >= 400").collect()} == {story}
+    assert out.filter(F.col("text").contains("Home")).count() == 0
+    assert near_dup.keep_one_of_each(out).filter("doc_id >= 400").count() == 1
+
+
 def test_mix_meets_weights_and_moves_shortages(spark):
     rows = [(i, "w " * 10, "en" if i < 800 else "de" if i < 950 else None, f"s{i % 3}", 0) for i in range(1000)]
     docs = spark.createDataFrame(rows, SCHEMA)
