@@ -26,18 +26,25 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(words), F.lit(0)).cast("long")
 
 
-def node_weight(level: str, weights: Mapping[str, Mapping[str, float]], siblings) -> Column:
+def node_weight(level: str, weights: Mapping[str, Mapping[str, float]], siblings, keep_unlisted: bool = False) -> Column:
     """A node's weight among its siblings.
 
     Listed nodes get their weight; the share that the listed siblings leave of 1
-    goes to the others in proportion to their tokens.
+    goes to the others in proportion to their tokens. Where a level's weights sum to
+    1 and `keep_unlisted` is set, the others keep their share of the tokens and the
+    listed weights are scaled to the rest.
     """
     listed = weights.get(level, {})
     own = F.lit(None).cast("double")
     for value, weight in sorted(listed.items()):
         own = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(own)
-    left = F.greatest(F.lit(1.0) - F.coalesce(F.sum(own).over(siblings), F.lit(0.0)), F.lit(0.0))
-    others = F.sum(F.when(own.isNull(), F.col("tokens"))).over(siblings)
+    total = F.coalesce(F.sum(own).over(siblings), F.lit(0.0))
+    others = F.coalesce(F.sum(F.when(own.isNull(), F.col("tokens"))).over(siblings), F.lit(0))
+    if keep_unlisted and sum(listed.values()) > 1 - 1e-9:
+        every = F.sum("tokens").over(siblings)
+        scaled = F.try_divide(own * (every - others), total * every)
+        return F.when(own.isNull(), F.try_divide(F.col("tokens"), every)).otherwise(scaled)
+    left = F.greatest(F.lit(1.0) - total, F.lit(0.0))
     return F.coalesce(own, F.try_divide(left * F.col("tokens"), others))
 
 
@@ -67,6 +74,7 @@ def leaf_budgets(
     max_epochs: int,
     budget: float | None,
     budget_share: float,
+    keep_unlisted: bool = False,
 ) -> DataFrame:
     """Each leaf's `budget` in tokens; `leaves` has the levels, `tokens` and `n_rows`."""
     nodes = leaves.agg(F.sum("tokens").alias("all_tokens")).select(
@@ -80,7 +88,7 @@ def leaf_budgets(
         nodes = fill(
             sums.join(nodes, path)
             .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
-            .withColumn("weight", node_weight(level, weights, siblings))
+            .withColumn("weight", node_weight(level, weights, siblings, keep_unlisted))
             .withColumn("node", F.col(level)),
             path,
         ).select(*path, level, "budget")
@@ -99,6 +107,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     epoch: str | None = "epoch",
+    keep_unlisted: bool = False,
 ) -> DataFrame:
     """The documents of the mix: the input's columns and `epoch` (from 0), one row a use.
 
@@ -106,8 +115,10 @@ def mix_sources(
     or `budget_share` of the input's. A document enters a leaf's last, partial
     epoch when its middle lies within the rest of the leaf's budget, so a leaf
     misses its budget by half a document at most. A level that the table lacks is
-    one node; rows with a null level form a node of their own. Documents without
-    words cost nothing and come with each whole epoch of their leaf; leaves
+    one node; rows with a null level form a node of their own. Nodes that `weights`
+    doesn't list share what the listed ones leave of 1. If that is nothing they are
+    left out, unless `keep_unlisted` is set: then they keep their share of the tokens
+    and the listed weights are scaled to the rest. Documents without words cost nothing and come with each whole epoch of their leaf; leaves
     without any words are left out. `epoch=None` leaves that column out.
     """
     names = [f"__{x}" for x in levels]
@@ -122,7 +133,9 @@ def mix_sources(
     leaves = materialize(
         rows.groupBy(*names).agg(F.sum("__tokens").alias("tokens"), F.count(F.lit(1)).alias("n_rows")), "mix-leaves"
     )
-    wanted = leaf_budgets(leaves, {f"__{k}": v for k, v in weights.items()}, names, max_epochs, budget, budget_share)
+    wanted = leaf_budgets(
+        leaves, {f"__{k}": v for k, v in weights.items()}, names, max_epochs, budget, budget_share, keep_unlisted
+    )
     plan = materialize(
         wanted.select(
             *names,

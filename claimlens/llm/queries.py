@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import bpe, katz, licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, sharding
 
-#: Share of each language among the mix's tokens.
+#: Share of each language among the mix's tokens in these languages.
 LANGUAGE_WEIGHTS = {"lang": {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}}
 
 
@@ -41,8 +41,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents mixed to the language weights, as many tokens as the table has."""
-    return mixing.mix_sources(documents(spark, tables_dir), LANGUAGE_WEIGHTS)
+    """Documents mixed to the language weights, as many tokens as the table has; other languages keep their share."""
+    return mixing.mix_sources(documents(spark, tables_dir), LANGUAGE_WEIGHTS, keep_unlisted=True)
 
 
 def bpe_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix languages to their weights with 95 % of the tokens, no document twice."""
-    return mixing.mix_sources(docs, LANGUAGE_WEIGHTS, budget_share=0.95, max_epochs=1, epoch=None)
+    return mixing.mix_sources(docs, LANGUAGE_WEIGHTS, budget_share=0.95, max_epochs=1, epoch=None, keep_unlisted=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, sharding
+from claimlens.llm import licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, queries, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the plan of the city was to open a road and it is on the map that was made for it by the council"
@@ -99,6 +99,15 @@ def test_mix_meets_weights_and_moves_shortages(spark):
     assert mixing.mix_sources(frame(spark, [None, "", None]), {}).count() == 0
 
 
+def test_mix_keeps_languages_without_a_weight(spark, tmp_path):
+    langs = ["en"] * 600 + ["de"] * 150 + ["fr"] * 100 + ["es"] * 50 + ["it"] * 40 + [None] * 60
+    docs = spark.createDataFrame([(i, "w " * 10, x, f"s{i % 3}", 0) for i, x in enumerate(langs)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter(r["lang"] for r in queries.mixed_sources(spark, str(tmp_path)).collect())
+    listed = {x: 900 * w for x, w in queries.LANGUAGE_WEIGHTS["lang"].items()}
+    assert found == pytest.approx({**listed, "it": 40, None: 60}, abs=3)
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark):
     docs = frame(spark, [f"text {i}" for i in range(3000)] + [None]).union(frame(spark, ["text 0"] * 1))
     placed = sharding.shard_documents(docs, 16).toPandas()
