@@ -71,7 +71,7 @@ def leaf_budgets(
     leaves: DataFrame,
     weights: Mapping[str, Mapping[str, float]],
     levels: Sequence[str],
-    max_epochs: int,
+    max_epochs: int | None,
     budget: float | None,
     budget_share: float,
     keep_unlisted: bool = False,
@@ -81,13 +81,17 @@ def leaf_budgets(
         F.lit("all").alias("root"),
         (F.lit(float(budget)) if budget is not None else F.col("all_tokens") * F.lit(float(budget_share))).alias("budget"),
     )
+    if max_epochs is None:  # any node with words can take all of its parent's budget
+        capacity = F.when(F.col("tokens") > 0, F.col("budget")).otherwise(0.0)
+    else:
+        capacity = F.col("tokens") * F.lit(float(max_epochs))
     path = ["root"]
     for level in levels:
         sums = leaves.withColumn("root", F.lit("all")).groupBy(*path, level).agg(F.sum("tokens").alias("tokens"))
         siblings = Window.partitionBy(*path)
         nodes = fill(
             sums.join(nodes, path)
-            .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
+            .withColumn("capacity", capacity)
             .withColumn("weight", node_weight(level, weights, siblings, keep_unlisted))
             .withColumn("node", F.col(level)),
             path,
@@ -102,7 +106,7 @@ def mix_sources(
     levels: Sequence[str] = LEVELS,
     budget: float | None = None,
     budget_share: float = 1.0,
-    max_epochs: int = 4,
+    max_epochs: int | None = 4,
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
@@ -118,7 +122,9 @@ def mix_sources(
     one node; rows with a null level form a node of their own. Nodes that `weights`
     doesn't list share what the listed ones leave of 1. If that is nothing they are
     left out, unless `keep_unlisted` is set: then they keep their share of the tokens
-    and the listed weights are scaled to the rest. Documents without words cost nothing and come with each whole epoch of their leaf; leaves
+    and the listed weights are scaled to the rest. `max_epochs=None` repeats documents
+    as often as the weights need, so that they are met whatever the input's shares;
+    the mix is no larger for it. Documents without words cost nothing and come with each whole epoch of their leaf; leaves
     without any words are left out. `epoch=None` leaves that column out.
     """
     names = [f"__{x}" for x in levels]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimlens.llm import licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, queries, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -108,6 +109,13 @@ def test_mix_keeps_languages_without_a_weight(spark, tmp_path):
     assert found == pytest.approx({**listed, "it": 40, None: 60}, abs=3)
 
 
+def test_pipeline_mix_meets_weights_on_a_skewed_corpus(spark):
+    langs = ["en"] * 1800 + ["de"] * 100 + ["fr"] * 60 + ["es"] * 40
+    docs = spark.createDataFrame([(i, "w " * 10, x, f"s{i % 3}", 0) for i, x in enumerate(langs)], SCHEMA)
+    found = Counter(r["lang"] for r in corpus_pipeline.mix_languages(spark, docs, "").collect())
+    assert found == pytest.approx({x: 1900 * w for x, w in queries.LANGUAGE_WEIGHTS["lang"].items()}, abs=3)
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark):
     docs = frame(spark, [f"text {i}" for i in range(3000)] + [None]).union(frame(spark, ["text 0"] * 1))
     placed = sharding.shard_documents(docs, 16).toPandas()
