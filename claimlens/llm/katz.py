@@ -1,6 +1,6 @@
 """A Katz backoff language model counted, stored and applied with Spark.
 
-n-grams seen often enough keep a Good-Turing discounted probability; what the
+n-grams that were seen keep a Good-Turing discounted probability; what the
 discounts free goes to the shorter context by a backoff weight that makes every
 context sum to one. Recursing from the longest context down, the log probability of
 a text is a plain sum over the n-grams that occur in it: each stored n-gram adds
@@ -195,12 +195,12 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return found
 
 
-def train(docs: DataFrame, order: int = 2, min_count: int = 2, key: str = "doc_id", text: str = "text") -> Model:
+def train(docs: DataFrame, order: int = 2, min_count: int = 1, key: str = "doc_id", text: str = "text") -> Model:
     """Learn from all of `docs`; null texts count as empty.
 
-    n-grams of two words or more seen less than `min_count` times are counted but not
-    stored: their probability goes to the shorter context, as in any backoff model
-    with cut-offs. All words that were never seen share one probability.
+    Every n-gram seen is stored. With a higher `min_count`, n-grams of two words or
+    more seen less often are counted but not stored: their probability goes to the
+    shorter context, as in any backoff model with cut-offs. All words that were never seen share one probability.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -30,7 +30,7 @@ def prose():
 class PlainKatz:
     """The same model with dictionaries and a recursive look-up for each token."""
 
-    def __init__(self, texts, min_count=2):
+    def __init__(self, texts, min_count):
         tokens = [self.tokens(t) for t in texts]
         self.one = Counter(w for t in tokens for w in t[1:])
         self.after = Counter(w for t in tokens for w in t[:-1])
@@ -61,12 +61,13 @@ class PlainKatz:
         return sum(math.log10(self.probability(w, c)) for c, w in zip(t, t[1:]))
 
 
-def test_language_model_equals_recursive_evaluation(spark, prose):
-    plain = PlainKatz(prose)
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_language_model_equals_recursive_evaluation(spark, prose, min_count):
+    plain = PlainKatz(prose, min_count)
     for context in ("<s>", b"w0", b"w7", b"w59", b"never-seen"):
         total = sum(plain.probability(w, context) for w in plain.one) + plain.probability("unseen", context)
         assert total == pytest.approx(1.0, abs=1e-12)
-    model = katz.train(spark.createDataFrame(rows(prose), SCHEMA))
+    model = katz.train(spark.createDataFrame(rows(prose), SCHEMA), min_count=min_count)
     asked = [*prose, "W0 w1\tnever-seen w0", "never seen"]
     for r in katz.score(spark.createDataFrame(rows(asked), SCHEMA), model).collect():
         text = asked[r["doc_id"]]
@@ -75,6 +76,11 @@ def test_language_model_equals_recursive_evaluation(spark, prose):
         assert r["n_known"] == sum(w in plain.one for w in plain.tokens(text)[1:])
 
 
+def test_pairs_of_words_seen_once_are_stored(spark):
+    model = katz.train(spark.createDataFrame(rows(["a b c", "a b d"]), SCHEMA))
+    assert model.grams.filter("level = 2").count() == 6  # with the marks around each text
+
+
 def test_held_out_text_is_more_likely_than_by_single_words(spark):
     random.seed(5)
     follows = {w: random.choices(range(200), k=4) for w in range(200)}
