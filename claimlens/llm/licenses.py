@@ -37,6 +37,10 @@ PHRASES = (
     Notice("cc-by-nc", "cc by nc", "cc by nc", True),
 )
 
+#: The GPL's own notice, up to its version.
+GPL_NOTICE = "gnu general public license as published by the free software foundation either version"
+CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+
 #: Opening words of well-known licences and of the notices that refer to them.
 NOTICES = (
     *PHRASES,
@@ -44,13 +48,18 @@ NOTICES = (
     Notice("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    *(Notice(f"gpl-{v}", f"under the terms of the {GPL_NOTICE} {v} of the license", f"{GPL_NOTICE} {v}") for v in (2, 3)),
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", "in source and binary forms"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
     Notice("isc", "permission to use copy modify and or distribute this software", "copy modify and or distribute this software"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-    Notice("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    *(Notice("cc-by", f"licensed under cc by {v}", f"cc by {v}") for v in CC_VERSIONS),
+    *(
+        Notice("cc-by", f"licensed under a creative commons attribution {v}", f"creative commons attribution {v}")
+        for v in CC_VERSIONS
+    ),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     Notice("cc0", "licensed under cc0 1 0", "cc0 1 0"),

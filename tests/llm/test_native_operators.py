@@ -66,6 +66,21 @@ def test_licenses_by_place_and_label(spark):
     assert found[3]["labels"] == "" and found[4]["first_word"] is None and found[4]["n_words"] == 0
 
 
+def test_licenses_by_their_own_notices(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+        "option) any later version."
+    )
+    versions = ("1.0", "2.0", "2.5", "3.0", "4.0")
+    short = [f"This work is licensed under CC BY {v}." for v in versions]
+    long = [f"This work is licensed under a Creative Commons Attribution {v} License." for v in versions]
+    texts = [gpl.format(2), gpl.format(3), *short, *long, "This work is licensed under CC BY-SA 3.0."]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert [found[i]["labels"] for i in range(13)] == ["gpl-2", "gpl-3", *["cc-by"] * 10, "cc-by-sa"]
+    assert all(r["score"] == 1.0 for r in list(found.values())[:12])
+
+
 def test_site_boilerplate_goes_and_content_stays(spark):
     menu = [f"  Home | About  \nstory {i}\nshared {i % 20}" for i in range(60)]
     rows = [(i, t, None, "a", 0) for i, t in enumerate(menu)] + [(100, "Home | About", None, "b", 0), (101, None, None, None, 0)]
