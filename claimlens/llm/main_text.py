@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OPEN, ARTICLE = 0, 1  # what the markup says about a line; lines of the frame are never kept
+AROUND = 4  # different pages on each side that are asked about a page's frame
+BATCH_PAGES = 1_000  # pages returned at a time
 
 #: Elements whose content isn't shown as text.
 UNSEEN = "script style template noscript title textarea iframe svg math object select".split()
@@ -144,18 +148,20 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def without_frame(page: tuple[list[int], list[str]], beside: list[list[str]], copy_share: float) -> str:
-    """The page's lines less those it shares with a neighbour; lines of an article stay.
+    """The page's lines less those of the frame; lines of an article stay.
 
-    A neighbour that shares more than `copy_share` of the page's characters is a copy
-    of it rather than another page in the same frame, and says nothing about it.
+    The frame is what the page shares with the nearest page that isn't a copy of it.
+    If that is more than `copy_share` of the page's characters, the other may be an
+    edited copy, or a short text in the same large frame. Then the frame is what more
+    than half of the pages `beside` share; a single one can't tell, and all lines stay.
     """
     says, lines = page
-    size = sum(map(len, lines))
-    for other in beside:
-        shared = shared_lines(lines, other) if OPEN in says else set()
-        if sum(len(lines[i]) for i in shared) <= copy_share * size:
-            return "\n".join(x for i, (s, x) in enumerate(zip(says, lines)) if s == ARTICLE or i not in shared)
-    return "\n".join(lines)
+    others = [x for x in beside if x != lines] if OPEN in says else []
+    shared = shared_lines(lines, others[0]) if others else set()
+    if sum(len(lines[i]) for i in shared) > copy_share * sum(map(len, lines)):
+        votes = Counter(i for other in others for i in shared_lines(lines, other))
+        shared = {i for i, n in votes.items() if 2 * n > len(others)} if len(others) > 1 else set()
+    return "\n".join(x for i, (s, x) in enumerate(zip(says, lines)) if s == ARTICLE or i not in shared)
 
 
 def extract_main_text(
@@ -165,8 +171,9 @@ def extract_main_text(
 
     Pages are range-partitioned by host and path, so a host of any size spreads over
     many tasks, and each page meets the page before it in that order (the one after
-    it if there is none on its host, or if that is a copy). A page alone on its host
-    keeps every line outside the frame's markup. Null and empty pages give an empty
+    it if there is none on its host), or several around it if that may be a copy.
+    Copies in a row count as one page. A page without another one of its host in its
+    task keeps every line outside the frame's markup. Null and empty pages give an empty
     text. White space in a block becomes one space; blocks are joined by a newline.
     """
 
@@ -178,11 +185,19 @@ def extract_main_text(
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], says, lines], ["id", "url", "host", "path", "says", "lines"])
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = page = None  # rows as (id, url, host, says, lines)
-
-        def finished(after) -> tuple:
-            near = [x[4] for x in (before, after) if x and x[2] == page[2]]
-            return page[0], page[1], without_frame((page[3], page[4]), near, copy_share)
+        def read_runs() -> Iterator[tuple]:
+            """(host, says, lines, [(id, url), ...]) of the pages in a row that are equal."""
+            run = None
+            for batch in batches:
+                for id_, url_, *page in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "says", "lines"))):
+                    if run and page == run[:3]:
+                        run[3].append((id_, url_))
+                    else:
+                        if run:
+                            yield run
+                        run = [*page, [(id_, url_)]]
+            if run:
+                yield run
 
         def packed(rows: list[tuple]) -> pa.RecordBatch:
             ids, urls, texts = zip(*rows)
@@ -190,16 +205,24 @@ def extract_main_text(
                 [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["id", "url", "text"]
             )
 
-        for batch in batches:
-            done = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "host", "says", "lines"))):
-                if page:
-                    done.append(finished(row))
-                before, page = page, row
-            if done:
-                yield packed(done)
-        if page:
-            yield packed([finished(None)])
+        done: list[tuple] = []
+        before, ahead = deque(maxlen=AROUND), deque()  # nearest first
+        for run in chain(read_runs(), repeat(None, AROUND)):
+            ahead.append(run)
+            if len(ahead) <= AROUND:
+                continue
+            page = ahead.popleft()
+            if page:
+                host, says, lines, rows = page
+                text = without_frame((says, lines), [x[2] for x in (*before, *ahead) if x and x[0] == host], copy_share)
+                before.appendleft(page)
+                for id_, url_ in rows:
+                    done.append((id_, url_, text))
+                    if len(done) == BATCH_PAGES:
+                        yield packed(done)
+                        done = []
+        if done:
+            yield packed(done)
 
     address = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//[^/?#]*)?([^?#]*)", 1)

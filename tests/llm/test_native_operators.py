@@ -183,6 +183,21 @@ def test_main_text_keeps_the_article_only(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_main_text_loses_large_unmarked_menus(spark):
+    menu = "".join(f"<div>All the offers of department {i}</div>" for i in range(40))
+    rows = [(i, f"http://a.example/{i:02}", f"{menu}<div>Story w{i}</div>") for i in range(12)]
+    rows += [(20 + i, f"http://a.example/05?copy={i}", rows[5][2]) for i in range(9)]
+    story = "".join(f"<div>Sentence {i} of a long story</div>" for i in range(40))
+    near = [(40, "http://b.example/1", f"<div>Menu</div>{story}<div>Monday</div>")]
+    near += [(41, "http://b.example/1?print", f"<div>Menu</div>{story}<div>Tuesday</div>")]
+    near += [(42, "http://b.example/2", "<div>Menu</div><div>Other news</div>")]
+    pages = spark.createDataFrame(rows + near, "page_id long, url string, html string").coalesce(1)
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert [found[i] for i in range(12)] == [f"Story w{i}" for i in range(12)]
+    assert {found[20 + i] for i in range(9)} == {"Story w5"}
+    assert found[40].startswith("Sentence 0") and found[40].endswith("story\nMonday") and found[42] == "Other news"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
