@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 WORD_END = "\n"  # stands for the suffix of tokens that end a word; never a byte's letter
 CACHED_WORDS = 700_000  # encoded words a Python worker remembers before it starts again
+LONGEST_CACHED = 200  # characters of a chunk whose ids are remembered
 CONTROLS = regex.compile(r"[\x1c-\x1f]")
 ENTIRE_BATCH = 16_000_000  # bytes of text turned into output at a time
 
@@ -37,14 +38,38 @@ def byte_letters() -> list[str]:
     return [chr(moved.get(b, b)) for b in range(256)]
 
 
+def plain_chunks(text: str) -> list[str]:
+    """The runs of a text between white space, normalised and in lower case."""
+    plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # no final sigma
+    # str.split also splits at four control characters that aren't white space here
+    return list(filter(None, regex.split(r"\s+", plain))) if CONTROLS.search(plain) else plain.split()
+
+
+@lru_cache(maxsize=1)
+def newer_letters() -> dict[int, str]:
+    """Letters and digits of newer Unicode versions, which the tokenizers library takes for symbols."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    return {ord(c): "\ufdd0" for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"}
+
+
+def split_pieces(pattern: regex.Pattern, chunk: str) -> list[str]:
+    """The pieces of a chunk that are encoded on their own."""
+    shown = chunk if chunk.isascii() else chunk.translate(newer_letters())
+    if shown == chunk:
+        return pattern.findall(chunk)
+    return [chunk[m.start() : m.end()] for m in pattern.finditer(shown)]
+
+
 class Chunks(dict):
-    """Encoded chunks of text without white space, made when first asked for."""
+    """Encoded chunks of text without white space, made when first asked for; long ones aren't kept."""
 
     def __init__(self, encode: Callable[[str], tuple[bytes, bytes]]):
         self.encode = encode
 
     def __missing__(self, chunk: str) -> tuple[bytes, bytes]:
-        found = self[chunk] = self.encode(chunk)
+        found = self.encode(chunk)
+        if len(chunk) <= LONGEST_CACHED:
+            self[chunk] = found
         return found
 
 
@@ -135,13 +160,13 @@ class Codec:
 
     def encode_chunk(self, chunk: str) -> tuple[bytes, bytes]:
         """Packed ids and joined token texts of a chunk without white space."""
-        ids = [i for piece in self.pattern.findall(chunk) for i in self.encode_word(piece)]
+        ids = [i for piece in split_pieces(self.pattern, chunk) for i in self.encode_word(piece)]
         return array("I", ids).tobytes(), " ".join([self.names[i] for i in ids]).encode()
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """The text's ids as little-endian 32-bit integers, and the text they decode to."""
         pieces = [text]
-        if self.special_pattern and "<|" in text:
+        if any(name in text for name in self.special):
             pieces = self.special_pattern.split(text)
         if len(self.chunks) > CACHED_WORDS:
             self.chunks.clear()
@@ -151,10 +176,7 @@ class Codec:
             if len(pieces) > 1 and piece in self.special:
                 found.append((array("I", [self.special[piece]]).tobytes(), piece.encode()))
                 continue
-            plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()  # no final sigma
-            # str.split also splits at four control characters that aren't white space here
-            parts = regex.split(r"\s+", plain) if CONTROLS.search(plain) else plain.split()
-            found += map(self.chunks.__getitem__, filter(None, parts))
+            found += map(self.chunks.__getitem__, plain_chunks(piece))
         return b"".join([x[0] for x in found]), b" ".join([x[1] for x in found])
 
 

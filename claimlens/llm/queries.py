@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import bpe, katz, licenses, line_dedup, main_text, mixing, near_dup, neighbours, quality, sharding
+from claimlens.llm import (
+    bpe,
+    fill_middle,
+    hard_negatives,
+    katz,
+    licenses,
+    line_dedup,
+    main_text,
+    mixing,
+    near_dup,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+)
 
 #: Share of each language among the mix's tokens in these languages.
 LANGUAGE_WEIGHTS = {"lang": {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}}
@@ -75,3 +89,32 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    packed = packing.pack_documents(documents(spark, tables_dir))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; the labels of every seventh are moved on by one first."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged by lines, and of the text rebuilt from that."""
+    made = fill_middle.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text"), seed=7)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
