@@ -14,6 +14,7 @@ whitespace, no-break spaces included.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from claimlens import layout
@@ -68,19 +69,20 @@ class Node:
                 stack.extend(n.kids[::-1])
 
     def text(self) -> str:
+        """Text of the element, read with a loop: broken pages can nest elements very deeply."""
         if self._text is None:
-            parts = []
-            for c in self.children:
+            parts: list[str] = []
+            stack: list = self.children[::-1]
+            while stack:
+                c = stack.pop()
                 if isinstance(c, str):
                     parts.append(c)
-                elif c.tag in SKIP:
-                    continue
                 elif c.tag == "br":
                     parts.append("\n")
-                else:
-                    parts.append(c.text())
+                elif c.tag not in SKIP:
                     if c.tag in BLOCK:
-                        parts.append("\n")
+                        stack.append("\n")
+                    stack.extend([c._text] if c._text is not None else c.children[::-1])
             self._text = "".join(parts)
         return self._text
 
@@ -118,6 +120,7 @@ def _build(html: str) -> tuple[Node, dict[str, Node]]:
     root = Node("#document", (), None)
     root.closed = True
     stack = [root]
+    open_tags: Counter[str] = Counter()
     ids: dict[str, Node] = {}
 
     def text(chunk: str, raw: bool = False) -> None:
@@ -140,13 +143,13 @@ def _build(html: str) -> tuple[Node, dict[str, Node]]:
             self_closing = attr_src.rstrip().endswith("/")
             cur = stack[-1]
             if tag in _IMPLIED and cur.tag == tag:
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
             elif tag in ("td", "th") and cur.tag in ("td", "th"):
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
             elif tag == "tr" and cur.tag in ("td", "th"):
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
                 if stack[-1].tag == "tr":
-                    stack.pop()
+                    open_tags[stack.pop().tag] -= 1
             parent = stack[-1]
             node = Node(tag, _attrs(attr_src), parent)
             parent.append(node)
@@ -157,6 +160,7 @@ def _build(html: str) -> tuple[Node, dict[str, Node]]:
                 node.closed = True
                 continue
             stack.append(node)
+            open_tags[tag] += 1
             if tag in SKIP:
                 close = _RAW_END[tag].search(html, pos)
                 stop = close.start() if close else n
@@ -164,13 +168,14 @@ def _build(html: str) -> tuple[Node, dict[str, Node]]:
                 pos = close.end() if close else n
                 if close:
                     node.closed = True
-                    stack.pop()
+                    open_tags[stack.pop().tag] -= 1
         elif end_name is not None:
             tag = end_name.lower()
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    stack[i].closed = True
-                    del stack[i:]
+            while open_tags[tag]:  # a stray end tag closes nothing
+                node = stack.pop()
+                open_tags[node.tag] -= 1
+                if node.tag == tag:
+                    node.closed = True
                     break
     return root, ids
 
@@ -293,10 +298,15 @@ def _detail_button(doc: Document, tr: Node, row_pos: int) -> bool:
     containing ':idAndamento' in the row, or a link in the row reading 'andamento'."""
     if doc.by_id(f"resultado:{row_pos}:idAndamento") is not None:
         return True
-    for n in tr.descendants():
+    stack = [(n, False) for n in tr.elements()]
+    while stack:
+        n, in_link = stack.pop()
         nid = n.id
-        if (nid is not None and ":idAndamento" in nid) or (n.tag == "a" and "andamento" in n.text().casefold()):
+        if nid is not None and ":idAndamento" in nid:
+            return True
+        if n.tag == "a" and not in_link and "andamento" in n.text().casefold():  # holds the text of links inside it
             return True
+        stack.extend((k, in_link or n.tag == "a") for k in n.elements())
     return False
 
 

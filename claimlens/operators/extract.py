@@ -111,6 +111,59 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     return src.mapInArrow(_parse_batches, parsed_schema(captures))
 
 
+# ---- the stored form of parsed captures -------------------------------------------
+
+STORED_COLUMNS = (
+    "snapshot_id bigint, capture_id int, entity_num bigint, kind string, page_no int, row_pos int, "
+    "captured_at timestamp, problem string, fields map<string,string>, selector_ranks map<string,int>, "
+    "text_debtor string, declared_total bigint, unavailable boolean, is_last boolean, headers array<string>, "
+    "n_blank_dropped int, grid_rows array<array<string>>, sub_headers array<string>, sub_rows array<array<string>>, "
+    "detail_text string, beneficiaries string, has_panel boolean, names array<string>"
+)
+
+
+def stored_captures(parsed: DataFrame) -> DataFrame:
+    """One row per capture with everything extraction needs from it, unusable captures included.
+
+    `problem` says why a capture can't be used. Each other column holds what
+    its extraction job gives for the capture, and NULL where that gives nothing:
+    usable list pages have fields, totals, headers and rows; fragments and
+    catalog segments have their own parts.
+    """
+    is_list = F.col("kind") == "list"
+    usable = is_list & ~F.col("truncated") & (F.col("has_grid") | F.col("has_notice"))
+    fields = [f for f, _ in page_html.PROFILE_FIELDS] + ["footer"]
+    checks = F.filter("checks", lambda c: c["field"].isin(*fields))
+
+    def by_field(part: str, kind: str) -> Column:
+        values = F.transform(checks, lambda c: F.when(usable, c[part]))
+        return F.when(is_list, F.map_from_arrays(F.transform(checks, lambda c: c["field"]), values)).cast(f"map<string,{kind}>")
+
+    headers = F.filter("headers_raw", lambda h: h != F.lit(""))
+    subtable = (F.col("kind") == "subtable") & F.col("container_rank").isNotNull()
+    detail = F.col("kind") == "detail"
+    footer = F.when(_check("footer")["rank"].isNotNull(), _check("footer")["value"])
+    values = {
+        "problem": reason_unusable(),
+        "fields": by_field("value", "string"),
+        "selector_ranks": by_field("rank", "int"),
+        "text_debtor": F.when(usable, F.coalesce("debtor_fallback", F.lit(""))),
+        "declared_total": F.when(usable, declared_total(footer)),
+        "unavailable": F.when(usable, F.col("has_notice")),
+        "is_last": F.when(usable, F.col("is_last")),
+        "headers": F.when(usable, headers),
+        "n_blank_dropped": F.when(usable, F.size("headers_raw") - F.size(headers)),
+        "grid_rows": F.when(usable, F.transform("grid_rows", lambda r: r["cells"])),
+        "sub_headers": F.when(subtable, F.col("sub_headers")),
+        "sub_rows": F.when(subtable, F.col("sub_rows")),
+        "detail_text": F.when(detail, F.coalesce("detail_text", F.lit(""))),
+        "beneficiaries": F.when(detail, F.coalesce("beneficiaries", F.lit(""))),
+        "has_panel": F.when(detail, F.col("panel_rank").isNotNull()),
+        "names": F.when(F.col("kind") == "catalog", F.col("catalog_items")),
+    }
+    return parsed.select(*KEYS, *[c.alias(n) for n, c in values.items()])
+
+
 def reason_unusable() -> Column:
     """Why extraction cannot use a capture, or NULL when it can.
 

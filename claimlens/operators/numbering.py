@@ -10,7 +10,7 @@ offset plus its rank among the (at most a page of) positions on that page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGES_PER_BLOCK = 1024
@@ -68,3 +68,24 @@ def previous_in_order(
     return inner.join(prev_blk, [*group, "_blk"]).select(
         *group, order, value, F.coalesce("_prev_in", "_prev_blk").alias("previous")
     )
+
+
+def sums_before(
+    rows: DataFrame, group: list[str], order: str, values: list[str], block_size: int = PAGES_PER_BLOCK
+) -> DataFrame:
+    """(group..., order, values...): sums over the group's rows with a smaller `order`.
+
+    One row per distinct order value, so rows that tie share it and don't count for each other.
+    Like the record numbers, sums run over blocks first and then inside each block.
+    """
+    at = rows.groupBy(*group, order).agg(*[F.sum(v).alias(v) for v in values])
+    at = at.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
+    blocks = at.groupBy(*group, "_blk").agg(*[F.sum(v).alias(v) for v in values])
+
+    def earlier(value: str, within: list[str], by: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    before = blocks.select(*group, "_blk", *[earlier(v, group, "_blk").alias(f"_{v}") for v in values])
+    inside = at.select(*group, "_blk", order, *[earlier(v, [*group, "_blk"], order).alias(v) for v in values])
+    return inside.join(before, [*group, "_blk"]).select(*group, order, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])

@@ -154,6 +154,50 @@ def resume_points_global(ledger: DataFrame) -> DataFrame:
     )
 
 
+def prepare_queue(
+    control: DataFrame,
+    events: DataFrame,
+    catalog: DataFrame,
+    short: DataFrame,
+    as_of: dt.datetime | None = None,
+    idle: dt.timedelta = dt.timedelta(hours=6),
+) -> DataFrame:
+    """The control table with debtors to extract again set to pending, and why (`reason`).
+
+    `catalog` lists the debtors of the site (entity_num, principal_debtor); those the
+    table lacks are `new`. A failed debtor is `failed`; one in work without an event in
+    the last `idle` before `as_of` is `stalled`; a finished one that `short` lists has
+    fewer claims than the site declares and is `incomplete`. New and incomplete ones
+    start from the first page, so their last page is cleared.
+    """
+    last = events.groupBy("entity_num").agg(F.max("ts").alias("_last"))
+    now = events.agg(F.max("ts").alias("_now")) if as_of is None else events.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("_now"))
+    status = F.col("status")
+    quiet = F.coalesce(F.col("_last") <= F.col("_now") - F.lit(idle), F.lit(True))
+    reason = (
+        F.when(F.col("_new"), F.lit("new"))
+        .when(status == layout.STATUS_FAILED, F.lit("failed"))
+        .when((status == layout.STATUS_PROCESSING) & quiet, F.lit("stalled"))
+        .when((status == layout.STATUS_DONE) & F.col("_short"), F.lit("incomplete"))
+    )
+    missing = catalog.join(control.select("entity_num"), "entity_num", "left_anti").withColumn("_new", F.lit(True))
+    rows = (
+        control.withColumn("_new", F.lit(False))
+        .unionByName(missing, allowMissingColumns=True)
+        .join(last, "entity_num", "left")
+        .join(short.withColumn("_short", F.lit(True)), "entity_num", "left")
+        .join(F.broadcast(now))  # one row
+        .withColumn("reason", reason)
+    )
+    anew = F.coalesce(F.col("reason").isin("new", "incomplete"), F.lit(False))
+    return rows.withColumns(
+        {
+            "status": F.when(F.col("reason").isNotNull(), F.lit(layout.STATUS_PENDING)).otherwise(status),
+            "last_page": F.when(~anew, F.col("last_page")),
+        }
+    ).select(*control.columns, "reason")
+
+
 def worker_throughput(events: DataFrame) -> DataFrame:
     """Pages saved and entities finished per worker and UTC hour, each event once."""
     from claimlens.functions.text import utc_hour

@@ -7,37 +7,27 @@ expressions, partial aggregates and equi-joins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens import layout, storage
+from claimlens import layout, schemas, storage
 from claimlens.functions import html as page_html
 from claimlens.functions.text import ustrip
-from claimlens.operators import extract, reshape
+from claimlens.operators import consistency, extract, reshape
 from claimlens.plans import ingest
+from claimlens.plans.parsed_captures import parsed
 from claimlens.sources.tables import read_table
 
-
-def parsed(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    caps = read_table(spark, tables_dir, "page_captures")
-    if kinds is not None:
-        caps = caps.where(F.col("kind").isin(*kinds))
-    return extract.parse_captures(caps)
-
-
-def parsed_materialized(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """The HTML pass written once to the shared checkpoint folder, for jobs that read it twice or more."""
-    return storage.materialize(parsed(spark, tables_dir, kinds))
-
-
 # ---- extraction -----------------------------------------------------------------
 
 
 def quarantine_bad_pages(spark: SparkSession, tables_dir: str, side_table: str | None = None) -> DataFrame:
     """Unusable captures with a reason, written to a side table and returned."""
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     out = side_table or storage.new_work_dir(spark, "quarantine")
-    ingest.quarantine(p).write.mode("append").parquet(out)
+    ingest.quarantine(p, unplaced=False).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -46,7 +36,7 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_entity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_entity_catalog(parsed_materialized(spark, tables_dir, ("catalog",)))
+    return extract.extract_entity_catalog(parsed(spark, tables_dir, ("catalog",)))
 
 
 def extract_entity_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,14 +105,14 @@ def bind_cells_to_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir, ("list",))
+    p = parsed(spark, tables_dir, ("list",))
     return ingest.numbered_rows(p).select(
         "capture_id", "entity_num", "row_pos", "page_no", "row_idx", "record_no", "snapshot_id"
     )
 
 
 def attach_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir, ("list",))
+    p = parsed(spark, tables_dir, ("list",))
     rows = ingest.numbered_rows(p)
     profiles = ingest.entity_profiles(p)
     joined = rows.join(profiles, ["capture_id", "entity_num"], "left")
@@ -140,7 +130,7 @@ def attach_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_row_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row with its latest fragments, also when those are cut short or hold nothing."""
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     rows = ingest.numbered_rows(p).select(*ingest.SLOT_KEY)
     joined = rows.join(ingest.latest_subtables(p, usable=False), ingest.SLOT_KEY, "left").join(
         ingest.latest_details(p, usable=False), ingest.SLOT_KEY, "left"
@@ -156,7 +146,7 @@ def attach_row_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 44-column ledger rows the captures yield, without writing them."""
-    return ingest.ledger_rows(parsed_materialized(spark, tables_dir))
+    return ingest.ledger_rows(parsed(spark, tables_dir))
 
 
 def ingest_captures_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +179,7 @@ def rows_after_checkpoint(spark: SparkSession, tables_dir: str, capture_id: int
 
 
 def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir, ("list", "catalog"))
+    p = parsed(spark, tables_dir, ("list", "catalog"))
     catalog = extract.extract_entity_catalog(p).select(
         "capture_id", F.col("position").alias("entity_num"), "name"
     )
@@ -219,7 +209,7 @@ def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     rows = ingest.numbered_rows(p)
     subs = extract.extract_subtables(p).join(
         p.select("snapshot_id", "captured_at"), "snapshot_id"
@@ -273,7 +263,7 @@ def row_selector_health(spark: SparkSession, tables_dir: str, rows: int = 2) ->
     A row missing from the capture counts as one failed precondition for every
     part. Output: one row per part with checked rows, passes and failures.
     """
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     grid = ingest.latest(
         extract.grid_rows_with_flags(p),
         ingest.SLOT_KEY,
@@ -362,7 +352,7 @@ def selector_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    heads = extract.extract_grid_headers(parsed_materialized(spark, tables_dir, ("list",)))
+    heads = extract.extract_grid_headers(parsed(spark, tables_dir, ("list",)))
     keys = ["capture_id", "entity_num"]
     freq = heads.groupBy(*keys, "headers").agg(
         F.count(F.lit(1)).alias("n"), F.min("page_no").alias("first_page")
@@ -397,16 +387,16 @@ def _missing_pages(p: DataFrame) -> DataFrame:
 
 
 def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _missing_pages(parsed_materialized(spark, tables_dir, ("list",)))
+    return _missing_pages(parsed(spark, tables_dir, ("list",)))
 
 
 def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     keys = ["capture_id", "entity_num", "page_no", "row_pos", "need"]
     missing = _missing_pages(p).select(
         "capture_id", "entity_num", "page_no", F.lit(None).cast("int").alias("row_pos"), F.lit("page").alias("need")
     )
-    bad_lists = ingest.quarantine(p).where(F.col("kind") == "list").select(
+    bad_lists = ingest.quarantine(p, unplaced=False).where(F.col("kind") == "list").select(
         "capture_id", "entity_num", "page_no", F.lit(None).cast("int").alias("row_pos"), F.lit("page").alias("need")
     )
     rows = ingest.numbered_rows(p).select(*ingest.SLOT_KEY, "page_no")
@@ -449,7 +439,7 @@ def repeated_page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = parsed_materialized(spark, tables_dir, ("list",))
+    p = parsed(spark, tables_dir, ("list",))
     latest = extract.usable_list_pages(p).groupBy("entity_num").agg(
         F.max("captured_at").alias("last_captured_at"),
         F.max_by("capture_id", F.struct("captured_at", "snapshot_id")).alias("last_capture_id"),
@@ -503,32 +493,12 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _snapshots_and_ends(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     from claimlens.operators import history
 
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     snaps = storage.materialize(history.claim_snapshots(ingest.ledger_rows(p, number=False)))
     ends = extract.detect_last_page(p).where(F.col("reached_end")).select("capture_id", "entity_num")
     return snaps, ends
 
 
-def merge_current_claims(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge every crawl, in capture order, into a current-claims table.
-
-    Each merge reads the previous state and writes a new version of the table
-    under `target`; the crawl list is the (small) set of capture ids.
-    """
-    from claimlens.operators import history
-
-    snaps, ends = _snapshots_and_ends(spark, tables_dir)
-    out = target or storage.new_work_dir(spark, "current_claims")
-    state = history.empty_state(spark)
-    captures = [r[0] for r in snaps.select("capture_id").distinct().orderBy("capture_id").collect()]
-    for i, c in enumerate(captures):
-        merged = history.merge_capture(state, snaps, ends.where(F.col("capture_id") == c), c)
-        path = f"{out}/v{i:05d}"
-        merged.write.parquet(path)
-        state = spark.read.parquet(path)
-    return state.select(*history.STATE_COLUMNS)
-
-
 def claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from claimlens.operators import history
 
@@ -569,7 +539,7 @@ def queue_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from claimlens.operators import history
 
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     rows = ingest.numbered_rows(p).select(*ingest.SLOT_KEY, "page_no")
     subs = ingest.latest_subtables(p)
     raw = ustrip(F.try_element_at(F.col("sub.fields"), F.lit(layout.QUEUE_RANK_KEY)))
@@ -581,40 +551,24 @@ def rank_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.rank_order_violations(ranked)
 
 
+def amount_ahead_in_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims and money that stand before each claim still listed, after merging every crawl."""
+    from claimlens.operators import history
+    from claimlens.plans import register
+
+    return history.amount_ahead(register.current_claims(spark, tables_dir).where("active"))
+
+
+def mixed_claim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows whose grid row, subtable and detail panel describe different claims."""
+    return consistency.mixed_claim_rows(ingest.ledger_rows(parsed(spark, tables_dir), number=False))
+
+
 # ---- declared totals from footers --------------------------------------------------
 
 
-def footer_readings(p: DataFrame, missing: str = "skip") -> DataFrame:
-    """One declared-total reading per (entity, crawl), from its lowest usable list page."""
-    pages = extract.usable_list_pages(p).select(
-        "capture_id",
-        "entity_num",
-        F.struct(
-            F.col("entity_num"),
-            *[c for c in extract.profile_columns() if c is not None],
-            extract.declared_total(
-                F.when(extract._check("footer")["rank"].isNotNull(), extract._check("footer")["value"])
-            ).alias("declared_total"),
-            F.col("captured_at").alias("extracted_at"),
-            F.col("snapshot_id"),
-        ).alias("r"),
-        extract.first_page_order().alias("o"),
-    )
-    first = pages.groupBy("capture_id", "entity_num").agg(F.min_by("r", "o").alias("r")).select("r.*")
-    readings = first.select(
-        "entity_num",
-        "principal_debtor",
-        "debtor",
-        "declared_total",
-        "extracted_at",
-        F.lit(None).cast("string").alias("worker_id"),
-        "snapshot_id",
-    )
-    if missing == "zero":
-        return readings.withColumn("declared_total", F.coalesce("declared_total", F.lit(0).cast("bigint")))
-    if missing == "skip":
-        return readings.where(F.col("declared_total").isNotNull())
-    raise ValueError("missing must be 'skip' or 'zero'")
+#: Sequence numbers of footer readings start here, after all those of the log.
+FOOTER_SEQ = 2**60
 
 
 def validate_declared_totals(
@@ -622,22 +576,21 @@ def validate_declared_totals(
 ) -> DataFrame:
     """Read footer totals, append them to a declared-totals log, publish the latest per entity.
 
-    New readings get sequence numbers after the log's last one (offset by the
-    capture's snapshot id), so among equal times a footer reading wins.
+    `log_dir` keeps the whole log; only readings that it lacks are added, so a
+    second run adds nothing. Among equal times a footer reading wins.
     """
     from claimlens.operators import totals
 
-    log = read_table(spark, tables_dir, "declared_totals_log")
-    out = log_dir or storage.new_work_dir(spark, "declared_totals_log")
-    log.write.parquet(out)
-    last_seq = log.agg(F.max("seq")).head()[0] or 0
-    readings = footer_readings(parsed(spark, tables_dir, ("list",)), missing).select(
-        (F.lit(last_seq) + F.col("snapshot_id")).cast("bigint").alias("seq"),
+    log = storage.StoredTable(spark, log_dir or storage.new_work_dir(spark, "declared_totals_log"), schemas.DECLARED_TOTALS_LOG)
+    readings = ingest.footer_readings(parsed(spark, tables_dir, ("list",)), missing).select(
+        (F.lit(FOOTER_SEQ) + F.col("snapshot_id")).alias("seq"),
         "entity_num", "principal_debtor", "debtor", "declared_total", "extracted_at", "worker_id",
     )
-    readings.write.mode("append").parquet(out)
-    merged = spark.read.schema(log.schema).parquet(out)
-    return totals.upsert_declared_totals(merged, "skip").select(*totals.TOTALS_COLUMNS[:-1])
+    every = read_table(spark, tables_dir, "declared_totals_log").unionByName(readings)
+    new = storage.materialize(every.join(log.read().select("seq"), "seq", "left_anti"), "new-readings")
+    if not new.isEmpty():
+        log.add(uuid.uuid4().hex, new)
+    return totals.upsert_declared_totals(log.read(), "skip").select(*totals.TOTALS_COLUMNS[:-1])
 
 
 # ---- workbook export -----------------------------------------------------------------
@@ -659,7 +612,7 @@ def export_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
     """
     from pyspark.sql import types as T
 
-    p = parsed_materialized(spark, tables_dir)
+    p = parsed(spark, tables_dir)
     entries = ", ".join(f"map_entries(coalesce({m}, cast(map() as map<string,string>)))" for m in ("grid", "sub.fields", "details"))
     rec = ingest.joined_records(p).select(
         "capture_id",

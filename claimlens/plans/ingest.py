@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlens import layout, schemas, storage
 from claimlens.operators import extract, reshape
 from claimlens.operators.numbering import record_numbers
-from claimlens.sources.tables import read_table
+from claimlens.plans import parsed_captures
 
 SLOT_KEY = ["capture_id", "entity_num", "row_pos"]
 
@@ -28,7 +28,10 @@ MAX_ROW_POS = 10**8 - 1
 
 
 def ledger_id(capture_id: Column, entity_num: Column, row_pos: Column) -> Column:
-    """Deterministic, ordered ledger id; fails the job instead of colliding."""
+    """Ledger id that capture, entity and position alone decide; ordered like them.
+
+    Rows beyond the packed ranges get a negative id, a hash of the three.
+    """
     in_range = (
         capture_id.between(0, MAX_CAPTURE_ID)
         & entity_num.between(0, MAX_ENTITY_NUM)
@@ -39,9 +42,8 @@ def ledger_id(capture_id: Column, entity_num: Column, row_pos: Column) -> Column
         + entity_num.cast("bigint") * F.lit(ID_ENTITY_FACTOR)
         + row_pos.cast("bigint")
     )
-    return F.when(in_range, packed).otherwise(
-        F.raise_error(F.lit("ledger id out of range for capture, entity or row position"))
-    ).cast("bigint")
+    hashed = F.xxhash64(capture_id.cast("bigint"), entity_num.cast("bigint"), row_pos.cast("bigint"))
+    return F.when(in_range, packed).otherwise(hashed.bitwiseOR(F.lit(-(2**63)))).cast("bigint")
 
 
 def latest(df: DataFrame, key: list[str], value: Column) -> DataFrame:
@@ -50,11 +52,17 @@ def latest(df: DataFrame, key: list[str], value: Column) -> DataFrame:
     return df.groupBy(*key).agg(F.max_by(value, order).alias("v"))
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Captures extraction cannot use, with the first reason that applies."""
+def quarantine(parsed: DataFrame, unplaced: bool = True) -> DataFrame:
+    """Captures extraction cannot use, with the first reason that applies.
+
+    With `unplaced`, readable list pages without an entity or page number are
+    among them, since their rows have no place in a list.
+    """
     list_keys = parsed.where(F.col("kind") == "list")
+    no_place = F.lit(unplaced) & (F.col("kind") == "list") & (F.col("entity_num").isNull() | F.col("page_no").isNull())
     return (
         extract.with_reason(parsed, list_keys)
+        .withColumn("reason", F.coalesce("reason", F.when(no_place, F.lit("no_place"))))
         .where(F.col("reason").isNotNull())
         .select("snapshot_id", "capture_id", "entity_num", "kind", "page_no", "row_pos", "reason")
     )
@@ -64,7 +72,7 @@ def kept_grid_rows(parsed: DataFrame) -> DataFrame:
     """One grid row per slot: the one on the latest captured list page, with its page's headers.
 
     A list page without an entity or page number gives rows that have no slot;
-    they cannot become ledger rows and are left out.
+    they cannot become ledger rows, and the page is listed in the quarantine.
     """
     rows = extract.grid_rows_with_flags(parsed).where(
         F.col("entity_num").isNotNull() & F.col("row_pos").isNotNull()
@@ -189,6 +197,39 @@ def joined_records(parsed: DataFrame, number: bool = True) -> DataFrame:
     return joined
 
 
+def footer_readings(p: DataFrame, missing: str = "skip") -> DataFrame:
+    """One declared-total reading per (entity, crawl), from its lowest usable list page."""
+    pages = extract.usable_list_pages(p).select(
+        "capture_id",
+        "entity_num",
+        F.struct(
+            F.col("entity_num"),
+            *[c for c in extract.profile_columns() if c is not None],
+            extract.declared_total(
+                F.when(extract._check("footer")["rank"].isNotNull(), extract._check("footer")["value"])
+            ).alias("declared_total"),
+            F.col("captured_at").alias("extracted_at"),
+            F.col("snapshot_id"),
+        ).alias("r"),
+        extract.first_page_order().alias("o"),
+    )
+    first = pages.groupBy("capture_id", "entity_num").agg(F.min_by("r", "o").alias("r")).select("r.*")
+    readings = first.select(
+        "entity_num",
+        "principal_debtor",
+        "debtor",
+        "declared_total",
+        "extracted_at",
+        F.lit(None).cast("string").alias("worker_id"),
+        "snapshot_id",
+    )
+    if missing == "zero":
+        return readings.withColumn("declared_total", F.coalesce("declared_total", F.lit(0).cast("bigint")))
+    if missing == "skip":
+        return readings.where(F.col("declared_total").isNotNull())
+    raise ValueError("missing must be 'skip' or 'zero'")
+
+
 def append_ledger(
     spark: SparkSession, rows: DataFrame, target: str, partition_by: list[str] | None = None
 ) -> int:
@@ -222,11 +263,6 @@ def _existing_ids(spark: SparkSession, target: str) -> DataFrame | None:
         raise
 
 
-def parse_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    captures = read_table(spark, tables_dir, "page_captures")
-    return storage.materialize(extract.parse_captures(captures))
-
-
 def ingest_captures_to_ledger(
     spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, quarantine_dir: str | None = None
 ) -> tuple[DataFrame, list[int]]:
@@ -236,7 +272,7 @@ def ingest_captures_to_ledger(
     """
     out = ledger_dir or storage.new_work_dir(spark, "ledger")
     qdir = quarantine_dir or storage.new_work_dir(spark, "quarantine")
-    parsed = parse_all(spark, tables_dir)
+    parsed = parsed_captures.parsed(spark, tables_dir)
     quarantine(parsed).write.mode("append").parquet(qdir)
     rows = storage.materialize(ledger_rows(parsed))
     added = [append_ledger(spark, rows, out, ["capture_id"]) for _ in range(2)]

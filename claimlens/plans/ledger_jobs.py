@@ -161,10 +161,18 @@ def entity_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_declared_totals(spark: SparkSession, tables_dir: str, missing: str = "skip", target: str | None = None) -> DataFrame:
-    """Merge the declared-totals log into its current state and write that state as a table."""
-    out = target or storage.new_work_dir(spark, "declared_totals")
-    totals.upsert_declared_totals(read_table(spark, tables_dir, "declared_totals_log"), missing).write.parquet(out)
-    return spark.read.parquet(out).select(*totals.TOTALS_COLUMNS)
+    """Merge the declared-totals log into the stored current totals, and return these.
+
+    Each version of the stored table is a part of its own; a log that changes
+    nothing adds none.
+    """
+    table = storage.StoredTable(spark, target or storage.new_work_dir(spark, "declared_totals"), schemas.DECLARED_TOTALS_LOG)
+    stored = table.last()
+    log = read_table(spark, tables_dir, "declared_totals_log")
+    current = storage.materialize(totals.upsert_declared_totals(stored.unionByName(log), missing), "declared-totals")
+    if not table.parts() or not current.select(*stored.columns).exceptAll(stored).isEmpty():
+        table.add(f"version-{len(table.parts()):08d}", current)
+    return table.last().select(*totals.TOTALS_COLUMNS)
 
 
 def declared_total_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,12 @@ def test_tokenizer_reads_like_html_parser(folder, monkeypatch):
     slow = _read_all(rows)
     diffs = [i for i, (a, b) in enumerate(zip(fast, slow)) if a != b]
     assert not diffs, (len(diffs), rows[diffs[0]][3][-300:], fast[diffs[0]], slow[diffs[0]])
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "a", "td"])
+def test_broken_pages_with_very_deep_nesting_are_read(tag):
+    deep = f"<{tag}>" * 100_000 + "</i>" * 50_000
+    row = f"<tr><td></td><td>C-1</td><td>{deep}</td></tr>"
+    page = f'<html><div id="resultado"><table><tbody id="resultado_data">{row}</tbody></table></div></html>'
+    assert h.read_capture("list", page, 1, None)["grid_rows"][0]["cells"][0] == "C-1"
+    assert h.read_capture("detail", f'<div id="frm_detalhe">{deep}', 1, 0)["truncated"]

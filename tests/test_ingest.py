@@ -151,7 +151,7 @@ def test_odd_tables_ingest_cleanly(spark):
 
 def test_wide_export_has_a_column_per_discovered_key(spark, scratch_dir, monkeypatch):
     df = captures(spark)
-    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    monkeypatch.setattr(capture_jobs, "parsed", lambda *a, **k: extract.parse_captures(df))
     wide = capture_jobs.export_wide(spark, "unused", target=f"{scratch_dir}/wide")
     cols = wide.columns
     # Row 1's subtable has a key/value pair, which wins over its headers.
@@ -175,7 +175,7 @@ def test_latest_fragment_wins_even_without_a_panel(spark, monkeypatch):
     cut = dict(next(r for r in rows if r["snapshot_id"] == 4), snapshot_id=51, html='<div id="resultado:1')
     cut["captured_at"] += dt.timedelta(hours=1)
     df = spark.createDataFrame([*rows, later, cut], schemas.PAGE_CAPTURES)
-    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    monkeypatch.setattr(capture_jobs, "parsed", lambda *a, **k: extract.parse_captures(df))
     got = {r.row_pos: r for r in capture_jobs.attach_row_details(spark, "unused").collect()}
     assert sorted(got) == [0, 1, 2, 15]
     assert got[0].detail_text == "" and got[0].beneficiaries == "" and got[0].has_subtable
@@ -185,7 +185,7 @@ def test_latest_fragment_wins_even_without_a_panel(spark, monkeypatch):
 
 def test_profile_fields_without_a_value_read_as_not_available(spark, monkeypatch):
     df = captures(spark).withColumn("html", F.replace("html", F.lit("Lei 1/2000"), F.lit(" ")))
-    monkeypatch.setattr(capture_jobs, "parsed_materialized", lambda *a, **k: extract.parse_captures(df))
+    monkeypatch.setattr(capture_jobs, "parsed", lambda *a, **k: extract.parse_captures(df))
     got = capture_jobs.attach_entity_profile(spark, "unused").collect()
     assert len(got) == 4
     assert {(r.principal_debtor, r.small_claim_law) for r in got} == {("Estado de Teste", "N/A")}

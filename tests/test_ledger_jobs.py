@@ -164,12 +164,13 @@ def test_merge_is_idempotent_and_closes_absent_claims(spark):
         "amount_text string, claim_status string",
     )
     ended = spark.createDataFrame([(1,)], "entity_num bigint")
-    state = history.merge_capture(history.empty_state(spark), snap, ended, 1)
+    state = history.merge_capture(spark.createDataFrame([], history.STATE_SCHEMA), snap, ended, 1)
     state = history.merge_capture(state, snap, ended, 2)
     again = history.merge_capture(state, snap, ended, 2)
     rows = {r.claim_no: (r.active, r.closed_in_capture, r.last_capture_id, r.claim_status) for r in state.collect()}
     assert rows == {"A": (True, None, 2, "z"), "B": (False, 2, 1, "y")}
-    assert sorted(state.collect()) == sorted(again.collect())
+    kept = history.STATE_COLUMNS
+    assert sorted(state.select(kept).collect()) == sorted(again.select(kept).collect())
 
 
 @pytest.mark.parametrize("block", [1, 2, 1024])

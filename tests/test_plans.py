@@ -82,7 +82,7 @@ def test_canonical_law(spark):
 def test_staged_html_pass_is_read_as_a_pruned_parquet_table(spark):
     from claimlens.plans import capture_jobs, ingest
 
-    staged = capture_jobs.parsed_materialized(spark, tables_dir("0.001"))
+    staged = capture_jobs.parsed(spark, tables_dir("0.001"))
     plan = _plan(ingest.ledger_rows(staged))
     assert "ExistingRDD" not in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
