@@ -85,7 +85,7 @@ def fill_in_middle(
     """
     if any(a[i:] == b[: len(a) - i] for a in marks for b in marks for i in range(1, len(a))) or len({*marks}) < 3 or "" in marks:
         raise ValueError("marks must be three different texts of which none begins as another ends")
-    added = T._parse_datatype_string("n long, form string, output string, prefix_chars long, middle_chars long")
+    added = T.StructType.fromDDL("n long, form string, output string, prefix_chars long, middle_chars long")
     name = F.coalesce(F.col(key).cast("string"), F.lit(""))
     given = docs.drop(*added.names).withColumns(
         {"__draws": F.sha2(F.concat(F.lit(f"{seed}:"), name), 256), "__text": F.coalesce(F.col(text).cast("string"), F.lit(""))}

@@ -2,8 +2,8 @@
 
 A line that a large share of a site's pages repeat is a menu, a footer or a
 notice, whatever it says; the same line on few pages is content. Lines are
-counted per site, once for each different page, and pages lose the lines above the
-ratio.
+counted per site, once for each group of pages that say nearly the same, and pages lose
+the lines above the ratio.
 """
 
 from __future__ import annotations
@@ -21,24 +21,35 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, EDGES, ""))
 
 
+def likeness(text: Column) -> Column:
+    """A key that nearly equal texts mostly share: the three smallest hashes of two words in a row.
+
+    Two texts agree on it about as often as the third power of their similarity.
+    """
+    words = F.array(F.split(text, r"[\x20\x09-\x0D]+"))  # in an array, so that the text is split once
+    pairs = F.transform(words, lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
+    return F.xxhash64(F.slice(F.sort_array(pairs[0]), 1, 3))
+
+
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 10
 ) -> DataFrame:
     """One row per site with an array of the keys of its boilerplate lines.
 
     A line is boilerplate when at least `min_pages` different pages of the site hold
-    it and they are more than `max_ratio` of the site's different pages. Pages with
-    the same lines are copies of one page: however many there are, they show only
-    once that a line is repeated. The array stays short: a site has at most (mean
-    lines a page / max_ratio) such lines. Blank lines never count. Pages without a
-    site form a site of their own.
+    it and they are more than `max_ratio` of the site's different pages. Copies of a
+    page, and near copies that share its `likeness`, count as one page: however many there
+    are, they show only once that a line is repeated. The array stays short: a site has
+    at most (mean lines a page / max_ratio) such lines. Blank lines never count. Pages
+    without a site form a site of their own.
     """
     blank = line_key(F.lit(""))
-    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_key)
+    body = F.coalesce(F.col(text), F.lit(""))
+    lines = F.transform(F.split(body, "\n"), line_key)
     # every page gets a blank line, whose count is that of the site's pages
     pages = docs.select(
-        F.col(site).alias("site"), F.array_sort(F.array_union(lines, F.array(blank))).alias("lines")
-    ).select("site", "lines", F.xxhash64("lines").alias("page"))
+        F.col(site).alias("site"), F.array_union(lines, F.array(blank)).alias("lines"), likeness(body).alias("page")
+    )
     counts = materialize(
         pages.select("site", "page", F.explode("lines").alias("line"))
         .distinct()

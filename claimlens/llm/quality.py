@@ -29,7 +29,6 @@ COMMON_WORDS = {
     "pt": "de a o que e do da em um para com não uma os no se na por mais as",
 }
 N_COMMON = 20
-OTHER = "other"  # documents in a language without a word list are compared by characters alone
 
 #: Classes of characters, as patterns of runs; white space and all others make two more.
 CHARACTER_CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+"}
@@ -137,7 +136,7 @@ def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             "__lang",
             F.when(label.isin(list(listed)), label)
             .when(label.isNull(), F.array_max(F.array(*counted))["k"])
-            .otherwise(OTHER),
+            .otherwise(label),
         )
         .withColumn("__list", common)
         .withColumn("__found", F.transform("__list", lambda c: F.size("__hits") - F.size(F.array_remove("__hits", c))))
@@ -158,8 +157,11 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     return with_histograms(with_counts(docs, text), text, lang).drop("__words")
 
 
-def language_references(measured: DataFrame, min_words: int = 50) -> DataFrame:
-    """Mean histograms of each language over all documents of `min_words` words or more."""
+def language_references(measured: DataFrame, min_words: int = 50, min_docs: int = 3) -> DataFrame:
+    """Mean histograms of each language over all documents of `min_words` words or more.
+
+    Languages with fewer than `min_docs` such documents have none.
+    """
 
     def mean(column: str, n: int) -> Column:
         return F.array(*[F.avg(F.get(F.col(column), F.lit(i))) for i in range(n)])
@@ -170,7 +172,10 @@ def language_references(measured: DataFrame, min_words: int = 50) -> DataFrame:
         .agg(
             mean("__chars", len(CHARACTER_CLASSES) + 2).alias("__ref_chars"),
             mean("__common", N_COMMON + 1).alias("__ref_common"),
+            F.count(F.lit(1)).alias("__docs"),
         )
+        .filter(F.col("__docs") >= min_docs)
+        .drop("__docs")
     )
 
 
@@ -195,8 +200,8 @@ def judge(measured: DataFrame, max_chars: float = 0.25, max_common: float = 0.18
     alike; columns of the input with the same names as new ones are replaced.
     """
     rows = materialize(measured, "quality-measures")
-    # one row for each listed language and one for the others, whatever the corpus holds
-    references = F.broadcast(language_references(rows, min_words))
+    # one short row a language; written first, so that its true size decides how it is joined
+    references = materialize(language_references(rows, min_words), "language-references")
 
     def distance(own: str, reference: str, bins: int, n: Column) -> Column:
         chance = F.lit(bins / 4.0) / n

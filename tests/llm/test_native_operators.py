@@ -210,3 +210,32 @@ def test_shared_lines_are_a_longest_common_subsequence():
     for _ in range(300):
         a, b = ([str(x) for x in random.integers(0, 6, random.integers(0, 15))] for _ in range(2))
         assert len(main_text.shared_lines(a, b)) == longest(a, b)
+
+
+def test_a_story_in_many_near_copies_keeps_its_lines(spark):
+    random = np.random.default_rng(4)
+
+    def line(n):
+        return " ".join(f"w{x}" for x in random.integers(5_000, size=n))
+
+    menu, story = "Home | News | Contact", [line(30) for _ in range(6)]
+    pages = [f"{menu}\n{line(60)}\n{line(40)}" for _ in range(370)]
+    copies = ["\n".join([menu, *story, f"Updated on day {i}"]) for i in range(30)]
+    docs = frame(spark, pages + copies)
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert all(menu not in text for text in cleaned.values())
+    assert all("\n".join(story) in cleaned[370 + i] for i in range(30))
+    kept = near_dup.keep_one_of_each(line_dedup.drop_boilerplate(docs, dropped=None))
+    assert [r.doc_id >= 370 for r in kept.collect()].count(True) == 1
+
+
+def test_languages_are_judged_by_their_own_documents(spark):
+    random = np.random.default_rng(5)
+
+    def words(letters):
+        return " ".join("".join(random.choice(list(letters), 5)) for _ in range(80))
+
+    russian = frame(spark, [words("абвгдежзиклмнопрстуя") for _ in range(90)], "ru")
+    korean = frame(spark, [words("가나다라마바사아자차카타파하") for _ in range(10)], "ko")
+    judged = quality.keep_good(russian.union(korean)).groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in judged} == {"ru": 90, "ko": 10}
