@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix languages to their weights with 95 % of the tokens; documents of scarce languages are repeated."""
-    return mixing.mix_sources(docs, LANGUAGE_WEIGHTS, budget_share=0.95, max_epochs=None, epoch=None, keep_unlisted=True)
+    """Mix languages to their weights with 95 % of the tokens; documents of scarce languages are repeated, 15 times at most."""
+    return mixing.mix_sources(docs, LANGUAGE_WEIGHTS, budget_share=0.95, max_epochs=16, epoch=None, keep_unlisted=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
