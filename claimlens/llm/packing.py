@@ -1,22 +1,26 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
-A document longer than a sequence is cut into full sequences and a rest. Pieces are
-dealt at random into groups of similar size. Within a group the longest piece comes
-first, and each goes into the first sequence that has room for it; a tournament tree
-over the free room of all sequences finds that one in a few steps.
+Documents are shuffled at random and packed in groups of some megabytes of text. A
+document longer than a sequence is cut into full sequences and a rest. Within a group
+the longest piece comes first, and each goes into the first sequence that has room for
+it; a tournament tree over the free room of all sequences finds that one in a few steps.
 """
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from array import array
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +28,9 @@ from tokenizers import Tokenizer
 
 from claimlens.llm import bpe
 
-GROUP_BYTES = 4_000_000  # text packed in one group; its ids take about as much
-SLICE_CHARS = 4_000_000  # text that is encoded at a time
-CACHED_CHUNKS = 400_000  # encoded chunks that a Python worker remembers
+TASK_BYTES = 64_000_000  # text that one task packs at most, but for chance and very long documents
+GROUP_CHARS = 4_000_000  # text encoded and packed at a time
+CACHED_CHUNKS = 600_000  # encoded chunks that a Python worker remembers
 
 
 class Encoder:
@@ -47,14 +51,17 @@ class Encoder:
             self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
             self.closes[[i for t, i in vocabulary.items() if t.endswith(spec["model"]["end_of_word_suffix"])]] = True
             self.pattern = regex.compile(bpe.Codec.split_pattern(spec))
+            self.newer = frozenset(map(chr, bpe.newer_letters()))
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def learn(self, chunks: set[str]) -> None:
         """Encode new chunks. Their new pieces go through the library as one text; word ends tell them apart."""
-        split = {c: bpe.split_pieces(self.pattern, c) for c in chunks}
-        new = list(set().union(*split.values()).difference(self.pieces))
+        plain = self.newer.isdisjoint("".join(chunks))
+        find = self.pattern.findall if plain else partial(bpe.split_pieces, self.pattern)
+        split = dict(zip(chunks, map(find, chunks)))
+        new = list(set(filterfalse(self.pieces.__contains__, chain.from_iterable(split.values()))))
         if new:
             ids = np.frombuffer(self.whole(" ".join(new)), np.uint32)
             stops = (np.flatnonzero(self.closes[ids]) + 1) * 4
@@ -63,7 +70,7 @@ class Encoder:
                 self.pieces[piece] = data[start:stop]
                 start = stop
         for chunk, parts in split.items():
-            self.chunks[chunk] = b"".join([self.pieces[p] for p in parts])
+            self.chunks[chunk] = self.pieces[parts[0]] if len(parts) == 1 else b"".join([self.pieces[p] for p in parts])
         for long in [p for p in new if len(p) > bpe.LONGEST_CACHED]:  # these would fill the memory
             del self.pieces[long]
 
@@ -75,7 +82,7 @@ class Encoder:
             self.chunks.clear()
             self.pieces.clear()
         split = [None if any(s in t for s in self.special) else bpe.plain_chunks(t) for t in texts]
-        new = set().union(*filter(None, split)).difference(self.chunks)
+        new = set(filterfalse(self.chunks.__contains__, chain.from_iterable(filter(None, split))))
         self.learn(new)
         ids = [self.whole(t) if c is None else b"".join(map(self.chunks.__getitem__, c)) for t, c in zip(texts, split)]
         for long in [c for c in new if len(c) > bpe.LONGEST_CACHED]:
@@ -114,40 +121,6 @@ def first_fit(sizes: list[int], capacity: int) -> list[int]:
     return placed
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end: int, key: str, text: str) -> DataFrame:
-    """Pieces of at most `length` ids: the key, start, length, doc_tokens, ids and a number for the document."""
-    with open(tokenizer, encoding="utf-8") as file:
-        source = docs.sparkSession.sparkContext.broadcast(file.read())
-    given = docs.select(
-        F.col(key), F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
-    )
-    out = T.StructType([*given.schema.fields[:2], *T._parse_datatype_string("start long, length long, doc_tokens long, ids binary")])
-    stop = array("I", [end]).tobytes()
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(source.value)
-        for batch in batches:
-            texts = batch.column(2)
-            sizes = np.cumsum(pa.compute.utf8_length(texts).to_numpy(zero_copy_only=False)) // SLICE_CHARS
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
-                if not len(part):
-                    continue
-                of, starts, lengths, whole, ids = [], [], [], [], []
-                for at, data in zip(part.tolist(), own.encode(texts.slice(part[0], len(part)).to_pylist())):
-                    data += stop
-                    for start in range(0, len(data), 4 * length):
-                        ids.append(data[start : start + 4 * length])
-                        of.append(at)
-                        starts.append(start // 4)
-                        lengths.append(len(ids[-1]) // 4)
-                        whole.append(len(data) // 4)
-                head = batch.select([0, 1]).take(pa.array(of, pa.int64()))
-                columns = [*(pa.array(x, pa.int64()) for x in (starts, lengths, whole)), pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays([*head.columns, *columns], names=out.names)
-
-    return given.mapInArrow(pieces, out)
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer: str | None = None,
@@ -171,21 +144,52 @@ def pack_documents(
     empty table gives an empty result, and other columns are left out.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).head()[0] or 0
-    groups = int(size) // GROUP_BYTES + 1
-    pieces = tokenized_pieces(docs, path, length, end, key, text)
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", "start", F.lit(seed)), F.lit(groups))).drop("row")
-    out = T.StructType([*dealt.drop("group").schema.fields, *T._parse_datatype_string("sequence_id long, offset long")])
-
-    def pack(table: pa.Table) -> pa.Table:
-        sizes = table["length"].to_numpy()
-        order = np.argsort(-sizes, kind="stable")
-        bins, offsets, filled = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64), {}
-        for at, size, own in zip(order.tolist(), sizes[order].tolist(), first_fit(sizes[order].tolist(), length)):
-            bins[at], offsets[at] = own, filled.get(own, 0)
-            filled[own] = offsets[at] + size
-        first = table["group"][0].as_py() << 32
-        columns = [*table.drop_columns("group").columns, pa.array(bins + first), pa.array(offsets)]
-        return pa.table(columns, names=out.names)
-
-    return dealt.groupBy("group").applyInArrow(pack, out)
+    with open(path, encoding="utf-8") as file:
+        source = docs.sparkSession.sparkContext.broadcast(file.read())
+    given = docs.select(
+        F.col(key),
+        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+        F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)).alias("chance"),
+    )
+    size = int(given.agg(F.sum(F.octet_length("text"))).head()[0] or 0)
+    tasks = max(size // TASK_BYTES, min(size // GROUP_CHARS, docs.sparkSession.sparkContext.defaultParallelism)) + 1
+    # the order within a task is fixed too, so that a task that runs again gives the same sequences
+    shuffled = given.repartition(tasks, "chance").sortWithinPartitions("chance").drop("chance")
+    numbers = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+    out = T.StructType([given.schema.fields[0], *T.StructType.fromDDL(numbers)])
+    stop = array("I", [end]).tobytes()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, sequence = encoder(source.value), TaskContext.get().partitionId() << 32
+        gc.freeze()  # the encoder's tables hold no cycles, so the collector needn't walk them
+        for batch in batches:
+            for first, texts in slices(batch.column(1)):
+                pieces = []  # document, start, ids, tokens of the document
+                for at, ids in enumerate(own.encode(texts), first):
+                    ids += stop
+                    pieces += [(at, i // 4, ids[i : i + 4 * length], len(ids) // 4) for i in range(0, len(ids), 4 * length)]
+                pieces.sort(key=lambda p: -len(p[2]))
+                of, starts, ids, whole = zip(*pieces)
+                lengths = [len(i) // 4 for i in ids]
+                bins, filled, offsets = first_fit(lengths, length), Counter(), []
+                for own_bin, added in zip(bins, lengths):
+                    offsets.append(filled[own_bin])
+                    filled[own_bin] += added
+                sequences = np.array(bins, np.int64) + sequence
+                sequence += max(bins) + 1
+                columns = [starts, lengths, whole, pa.array(ids, pa.binary()), sequences, offsets]
+                columns = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int64())), *columns], names=out.names)
+
+    return shuffled.mapInArrow(pack, out)
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts of about GROUP_CHARS together, with the number of the first one."""
+    first, found, size = 0, [], 0
+    for i, text in enumerate(texts):
+        found.append(text.as_py())
+        size += len(found[-1])
+        if size >= GROUP_CHARS or i + 1 == len(texts):
+            yield first, found
+            first, found, size = i + 1, [], 0

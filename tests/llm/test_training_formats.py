@@ -51,7 +51,7 @@ def test_first_fit_equals_looking_at_every_bin():
 
 def test_packed_pieces_hold_every_token_once(spark, monkeypatch):
     random.seed(6)
-    monkeypatch.setattr(packing, "GROUP_BYTES", 60_000)
+    monkeypatch.setattr(packing, "GROUP_CHARS", 60_000)
     texts = TEXTS + [" ".join(random.choices(["tree", "Bird", "quizzical", "42", "--"], k=random.randint(0, 900))) for _ in range(300)]
     rows = packing.pack_documents(table(spark, texts), length=512).toPandas()
     tokenizer = library()
