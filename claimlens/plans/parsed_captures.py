@@ -49,13 +49,21 @@ def store_parsed_captures(spark: SparkSession, tables_dir: str, target: str | No
 
 
 def add_parsed_captures(captures: DataFrame, table: storage.StoredTable) -> int:
-    """Parse the captures that the table lacks and add them; returns how many."""
-    new = storage.materialize(
-        captures.select("snapshot_id").distinct().join(table.read().select("snapshot_id"), "snapshot_id", "left_anti"), "new-captures"
-    )
+    """Parse the captures that the table lacks and add them; returns how many.
+
+    New captures are found by their ids alone. Markup is then read only in crawls
+    that have any, and repeated rows are left out after parsing, when they are small.
+    """
+    known = table.read().select("snapshot_id")
+    ids = captures.select("snapshot_id", "capture_id").dropDuplicates(["snapshot_id"])
+    new = storage.materialize(ids.join(known, "snapshot_id", "left_anti"), "new-captures")
     count = new.count()
     if count:
-        rows = captures.join(new, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
-        table.add(uuid.uuid4().hex, extract.stored_captures(extract.parse_captures(rows)))
+        rows = captures
+        if table.parts():
+            crawls = [r[0] for r in new.select("capture_id").distinct().collect()]  # few, however many pages they have
+            rows = rows.where(F.col("capture_id").isin(crawls) | F.col("capture_id").isNull())
+            rows = rows.join(new.select("snapshot_id"), "snapshot_id", "left_semi")
+        table.add(uuid.uuid4().hex, extract.stored_captures(extract.parse_captures(rows)).dropDuplicates(["snapshot_id"]))
     storage.discard(new)
     return count
