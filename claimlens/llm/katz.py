@@ -8,33 +8,46 @@ what it gains over backing off, and its backoff weight as the context of the nex
 word. That sum is what `score` computes, so no n-gram table has to fit in a task.
 
 An n-gram is known by a 64-bit key made from the keys of its first and last n-1 words.
+The longest n-grams, by far the most, are stored in blocks: a block lists the parts
+its n-grams are made of once, with what is known of each, and names an n-gram by the
+places of its two parts. Keys and values follow from these and are never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.words import mix, word_keys
 from claimlens.storage import discard, materialize
 
+PARTS = np.uint64(0xD6E8FEB86659FD93)  # tells the first part of an n-gram from the last
 START, END = np.uint64(1), np.uint64(2)  # keys of the marks before and after a text
 CHUNK_TOKENS = 1_000_000  # tokens sorted and packed at a time
 BUCKET_BYTES = 24_000_000  # text whose n-grams share a bucket, roughly
 DISCOUNTED = 5  # counts up to this one are discounted
+FREQUENT = 1e-5  # n-grams above this share of all tokens, at most 100,000 a length, are known to every task
 
 
 @dataclass(frozen=True)
 class Model:
-    """`grams` holds level, gram, n and value; the rest are sums over all of training."""
+    """`shorter` holds level, gram, n and value of the n-grams below `order` words, `blocks` the longest.
 
-    grams: DataFrame
+    `frequent` has (keys, values, counts) by level; the rest are sums over all of training.
+    """
+
+    shorter: DataFrame
+    blocks: DataFrame
+    frequent: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    discounts: list[float]
     order: int
     tokens: int
     types: int
@@ -61,7 +74,7 @@ def levels(sequence: np.ndarray, rows: np.ndarray, order: int) -> Iterator[tuple
     for n in range(2, order + 1):
         same = rows[1:] == rows[:-1]
         first, last, rows = sequence[:-1][same], sequence[1:][same], rows[1:][same]
-        sequence = mix(first * np.uint64(0xD6E8FEB86659FD93) + last)
+        sequence = mix(first * PARTS + last)
         yield n, sequence, first, last, rows
 
 
@@ -109,76 +122,109 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return unpack_small(data, "<u8").cumsum(dtype=np.uint64)
 
 
-def cuts(sorted_keys: np.ndarray, bits: int) -> np.ndarray:
-    """Where the buckets begin and end in sorted keys; a bucket is a range of keys."""
-    edges = np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - bits)
-    return np.concatenate([[0], np.searchsorted(sorted_keys, edges), [len(sorted_keys)]])
+def by_bucket(sorted_keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, begin, end) for each bucket that occurs in sorted keys; a bucket is a range of keys."""
+    buckets = (sorted_keys >> np.uint64(64 - bits)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return zip(buckets[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(buckets)])
+
+
+def pack_block(first: np.ndarray, last: np.ndarray, times: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """The sorted distinct parts, each n-gram's places of its first and last part there, and its count."""
+    parts, at = np.unique(np.concatenate([first, last]), return_inverse=True)
+    at = at.astype(np.uint64)
+    pairs = at[: len(first)] << np.uint64(32) | at[len(first) :]
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    firsts = np.diff(pairs >> np.uint64(32), prepend=np.uint64(0))
+    return pack_sorted(parts), pack_small(firsts.astype("<u4")), pack_small(pairs.astype("<u4")), pack_small(times[order].astype("<i8"))
+
+
+def unpack_block(block: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    firsts = unpack_small(block["first"], "<u4").cumsum(dtype=np.int64)
+    return unpack_sorted(block["parts"]), firsts, unpack_small(block["last"], "<u4"), unpack_small(block["times"], "<i8")
 
 
 def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataFrame:
-    """(level, gram, context, shorter, n, types): counts of all words and of the n-grams worth storing.
+    """Counts of all words as rows (level, gram, n), and of longer n-grams as blocks, one for a bucket and level.
 
-    n-grams under `min_count` are summed up in rows without a gram: `types` of them
-    were seen n times, which the discounts need.
+    Further rows without a gram or block say that `types` n-grams of a level were
+    seen n times, which the discounts need; those under `min_count` are only there.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, bounds in chunks(batches):
             for n, grams, first, last, _ in levels(*padded(keys, bounds), order):
                 found, at, times = np.unique(grams, return_index=True, return_counts=True)
-                edge = cuts(found, bits)
-                parts = [
-                    (b, n, pack(first[at[i:j]]), pack(last[at[i:j]]), pack(found[i:j]), pack_small(times[i:j].astype("<u4")))
-                    for b, (i, j) in enumerate(zip(edge[:-1], edge[1:]))
-                    if j > i
-                ]
-                if n > 1:  # the key follows from the two parts
-                    parts = [(b, n, f, s, None, t) for b, n, f, s, _, t in parts]
-                else:
-                    parts = [(b, n, None, None, g, t) for b, n, _, _, g, t in parts]
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(("bucket", "level", "first", "last", "gram", "times"), p)) for p in parts],
-                    pa.schema(
-                        [("bucket", pa.int32()), ("level", pa.int32())]
-                        + [(c, pa.binary()) for c in ("first", "last", "gram", "times")]
-                    ),
-                )
+                out = []
+                for b, i, j in by_bucket(found, bits):
+                    if n == 1:
+                        block = pack_sorted(found[i:j]), None, None, pack_small(times[i:j].astype("<i8"))
+                    else:
+                        block = pack_block(first[at[i:j]], last[at[i:j]], times[i:j])
+                    out.append((b, n, *block))
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), COUNTED)], schema=COUNTED)
 
     def total(messages: pa.Table) -> pa.Table:
-        level = messages["level"][0].as_py()
-        times = np.concatenate([unpack_small(x.as_py(), "<u4") for x in messages["times"]])
+        bucket, level = messages["bucket"][0].as_py(), messages["level"][0].as_py()
         if level == 1:
-            grams = np.concatenate([unpack(x.as_py(), "<u8") for x in messages["gram"]])
-            first, last = np.zeros_like(grams), grams
+            grams = np.concatenate([unpack_sorted(x.as_py()) for x in messages["parts"]])
+            times = np.concatenate([unpack_small(x.as_py(), "<i8") for x in messages["times"]])
         else:
-            first, last = (np.concatenate([unpack(x.as_py(), "<u8") for x in messages[c]]) for c in ("first", "last"))
-            grams = mix(first * np.uint64(0xD6E8FEB86659FD93) + last)
-        order_ = np.argsort(grams)
-        grams = grams[order_]
+            found = []
+            for message in messages.to_pylist():
+                parts, firsts, lasts, times = unpack_block(message)
+                found.append((parts[firsts], parts[lasts], times))
+            first, last, times = map(np.concatenate, zip(*found))
+            grams = mix(first * PARTS + last)
+        by_key = np.argsort(grams)
+        grams = grams[by_key]
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        n = np.add.reduceat(times[order_].astype(np.int64), starts)
-        at = order_[starts]
-        kept = n >= (min_count if level > 1 else 1)
-        rare, types = np.unique(n[~kept], return_counts=True)
-        none = pa.nulls(len(rare), pa.int64())
-        columns = [grams[starts][kept], first[at][kept], last[at][kept]]
-        return pa.table(
-            {
-                "level": np.full(kept.sum() + len(rare), level, np.int32),
-                **{
-                    c: pa.concat_arrays([pa.array(x.view(np.int64)), none])
-                    for c, x in zip(("gram", "context", "shorter"), columns)
-                },
-                "n": np.concatenate([n[kept], rare]),
-                "types": np.concatenate([np.ones(kept.sum(), np.int64), types]),
-            }
-        )
-
-    sent = "bucket int, level int, first binary, last binary, gram binary, times binary"
-    out = "level int, gram long, context long, shorter long, n long, types long"
+        n = np.add.reduceat(times[by_key], starts)
+        if level == 1:
+            rows = {"gram": grams[starts].view(np.int64), "n": n, "types": np.ones(len(n), np.int64)}
+            return table_of(TOTALS, len(n), level=np.full(len(n), 1, np.int32), **rows)
+        counts, types = np.unique(n[n <= DISCOUNTED + 1], return_counts=True)
+        spread = table_of(TOTALS, len(counts), level=np.full(len(counts), level, np.int32), n=counts, types=types)
+        at, n = by_key[starts][n >= min_count], n[n >= min_count]
+        if not len(n):
+            return spread
+        block = dict(zip(("parts", "first", "last", "times"), ([x] for x in pack_block(first[at], last[at], n))))
+        return pa.concat_tables([spread, table_of(TOTALS, 1, level=[level], bucket=[bucket], size=[len(n)], **block)])
+
+    sent = "bucket int, level int, parts binary, first binary, last binary, times binary"
+    out = "level int, gram long, n long, types long, bucket int, size long, parts binary, first binary, last binary, times binary"
     return docs.mapInArrow(partial, sent).groupBy("bucket", "level").applyInArrow(total, out)
 
 
+def table_of(schema: pa.Schema, size: int, /, **columns) -> pa.Table:
+    """A table of `size` rows in which the columns not given are null."""
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+
+
+def less(times: np.ndarray, discount: list[float]) -> np.ndarray:
+    """Counts less their discounts."""
+    return times * np.append(discount, 1.0)[np.minimum(times, DISCOUNTED + 1) - 1]
+
+
+def with_facts(blocks: DataFrame, facts: DataFrame, work: Callable[[dict, pa.Table], pa.Table], out: str) -> DataFrame:
+    """`work` on each block and the rows of `facts` (gram, n, log_p, log_backoff) about its parts, in their order."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                grams = unpack_sorted(packed).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), bucket, np.int32)), pa.array(grams)], ["bucket", "gram"])
+
+    def meet(block: pa.Table, about: pa.Table) -> pa.Table:
+        by_key = np.argsort(about["gram"].to_numpy().view(np.uint64))
+        return work(block.to_pylist()[0], about.take(by_key))
+
+    asked = blocks.select("bucket", "parts").mapInArrow(parts, "bucket int, gram long").join(facts, "gram")
+    return blocks.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(meet, out)
+
+
 def discounts(seen: dict[int, int]) -> list[float]:
     """Katz's discount for each count up to DISCOUNTED, from how many n-grams have each count.
 
@@ -195,12 +241,15 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return found
 
 
-def train(docs: DataFrame, order: int = 2, min_count: int = 1, key: str = "doc_id", text: str = "text") -> Model:
-    """Learn from all of `docs`; null texts count as empty.
+def train(
+    docs: DataFrame, order: int = 2, min_count: int = 1, key: str = "doc_id", text: str = "text", frequent: float = FREQUENT
+) -> Model:
+    """Learn from all of `docs`; null texts count as empty. `order` is 2 or more.
 
     Every n-gram seen is stored. With a higher `min_count`, n-grams of two words or
     more seen less often are counted but not stored: their probability goes to the
-    shorter context, as in any backoff model with cut-offs. All words that were never seen share one probability.
+    shorter context, as in any backoff model with cut-offs. All words that were never
+    seen share one probability. `frequent` only decides how values reach the texts.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -210,56 +259,84 @@ def train(docs: DataFrame, order: int = 2, min_count: int = 1, key: str = "doc_i
     spread: dict[int, dict[int, int]] = {}
     for r in seen.groupBy("level", "n").agg(F.sum("types").alias("types")).collect():
         spread.setdefault(r["level"], {})[r["n"]] = r["types"]
+    discount = {level: discounts(spread.get(level, {})) for level in range(1, order + 1)}
 
-    def discounted(level: int) -> Column:
-        """The count less its discount."""
-        table = F.array(*map(F.lit, discounts(spread.get(level, {}))))
-        return F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(table, F.col("n").cast("int") - 1)).otherwise(1.0)
-
-    words = counts.filter(F.col("level") == 1)
+    words = counts.filter(F.col("level") == 1).select("gram", "n")
+    table = F.array(*map(F.lit, discount[1]))
+    left = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(table, F.col("n").cast("int") - 1)).otherwise(1.0)
     real = words.filter(F.col("gram") != int(START))
-    tokens, types, mass = real.agg(F.sum("n"), F.count(F.lit(1)), F.sum(discounted(1))).first()
+    tokens, types, mass = real.agg(F.sum("n"), F.count(F.lit(1)), F.sum(left)).first()
     tokens, types, mass = tokens or 0, types or 0, mass or 0.0
     log_unknown = float(np.log10((tokens + 1 - mass) / (tokens + 1)))
-    start = F.col("gram") == int(START)
-    model = words.select(
-        "level", "gram", "n", F.when(~start, F.log10(discounted(1) / (tokens + 1))).alias("log_p"), F.lit(0.0).alias("gain")
-    ).withColumn("gain", F.coalesce("log_p", F.lit(0.0)))
-    done, used = [], [counts]
+    # one observation more than there were, so that something is always left for unseen words
+    log_p = F.when(F.col("gram") != int(START), F.log10(left / (tokens + 1)))
+    known = words.select("gram", "n", log_p.alias("log_p"), F.coalesce(log_p, F.lit(0.0)).alias("gain"))
+
+    shorter, used = [], [counts]
     for level in range(2, order + 1):
-        shorter = materialize(model, "ngram-level")
-        context = shorter.select(F.col("gram").alias("context"), F.col("n").alias("context_n"))
-        suffix = shorter.select(F.col("gram").alias("shorter"), F.col("log_p").alias("log_shorter"))
-        grams = materialize(
-            counts.filter((F.col("level") == level) & F.col("gram").isNotNull())
-            .join(context, "context")
-            .join(suffix, "shorter")
-            # one observation more than there were, so that something is always left for unseen words
-            .withColumn("log_p", F.log10(discounted(level) / (F.col("context_n") + 1)))
-            .select("level", "gram", "context", "n", "log_p", "log_shorter"),
-            "ngram-probabilities",
-        )
-        left = 1 - F.sum(F.pow(F.lit(10.0), "log_p"))
-        unseen = 1 - F.sum(F.pow(F.lit(10.0), "log_shorter"))
-        backoff = materialize(
-            grams.groupBy("context").agg(F.log10(left / unseen).alias("log_backoff")), "backoff-weights"
-        )
-        used += [shorter, grams, backoff]
-        done.append(
-            shorter.join(backoff.withColumnRenamed("context", "gram"), "gram", "left").select(
-                "level", "gram", "n", (F.col("gain") + F.coalesce("log_backoff", F.lit(0.0))).alias("value")
-            )
-        )
-        model = grams.join(backoff, "context").select(
-            "level", "gram", "n", "log_p", (F.col("log_p") - F.col("log_shorter") - F.col("log_backoff")).alias("gain")
+        blocks = counts.filter((F.col("level") == level) & F.col("parts").isNotNull()).drop("level", "gram", "n", "types")
+        least = tokens * frequent if level == order else 0
+
+        def weigh(block: dict, about: pa.Table, discount: list[float] = discount[level]) -> pa.Table:
+            """What the stored n-grams after each context take, by their own and by the shorter probabilities."""
+            parts, firsts, lasts, times = unpack_block(block)
+            n, log_p = about["n"].to_numpy(), about["log_p"].to_numpy()
+            contexts = np.unique(firsts)
+            taken = np.bincount(firsts, less(times, discount) / (n[firsts] + 1))[contexts]
+            free = np.bincount(firsts, 10.0 ** log_p[lasts])[contexts]
+            return pa.table({"gram": parts[contexts].view(np.int64), "taken": taken, "free": free})
+
+        def fill(block: dict, about: pa.Table, discount: list[float] = discount[level], least: float = least) -> pa.Table:
+            """The block with what each part adds as the first and as the last one, and n-grams above `least` as rows."""
+            parts, firsts, lasts, times = unpack_block(block)
+            before = -np.log10(about["n"].to_numpy() + 1)
+            backoff, after = about["log_backoff"].to_numpy(), -np.nan_to_num(about["log_p"].to_numpy())
+            at = np.flatnonzero(times > least)
+            log_p = np.log10(less(times[at], discount)) + before[firsts[at]]
+            rows = {
+                "gram": mix(parts[firsts[at]] * PARTS + parts[lasts[at]]).view(np.int64),
+                "n": times[at],
+                "log_p": log_p,
+                "gain": log_p - backoff[firsts[at]] + after[lasts[at]],
+            }
+            block |= {"before": pack_small(before - backoff), "after": pack_small(after)}
+            return pa.concat_tables([table_of(FILLED, len(at), **rows), table_of(FILLED, 1, **{k: [v] for k, v in block.items()})])
+
+        sums = with_facts(blocks, known.withColumn("log_backoff", F.lit(0.0)), weigh, "gram long, taken double, free double")
+        backoff = sums.groupBy("gram").agg(F.log10((1 - F.sum("taken")) / (1 - F.sum("free"))).alias("log_backoff"))
+        facts = materialize(known.join(backoff, "gram", "left").fillna(0.0, ["log_backoff"]), "ngram-backoff")
+        shorter.append(facts.select(F.lit(level - 1).alias("level"), "gram", "n", (F.col("gain") + F.col("log_backoff")).alias("value")))
+        filled = materialize(
+            with_facts(
+                blocks,
+                facts.drop("gain"),
+                fill,
+                "gram long, n long, log_p double, gain double, bucket int, size long, "
+                "parts binary, first binary, last binary, times binary, before binary, after binary",
+            ),
+            "ngram-blocks",
         )
-    table = model.select("level", "gram", "n", F.col("gain").alias("value"))
-    for level in done:
-        table = table.unionByName(level)
-    table = materialize(table, "ngram-model")
+        known = filled.filter(F.col("gram").isNotNull()).select("gram", "n", "log_p", "gain")
+        if level < order:
+            used.append(filled)
+    if order > 2:  # the tables of each length were made from those of the length before
+        shorter = [materialize(reduce(DataFrame.unionByName, shorter), "ngram-values")]
     discard(*used)
-    first = table.filter((F.col("level") == 1) & start).first()
-    return Model(table, order, tokens, types, log_unknown, first["value"] if first else 0.0, bits)
+
+    everywhere = {}
+    best = shorter[0].filter(F.col("n") > tokens * frequent).unionByName(
+        known.select(F.lit(order).alias("level"), "gram", "n", F.col("gain").alias("value"))
+    )
+    rows = best.toPandas()
+    for level in range(1, order + 1):
+        own = rows[rows["level"] == level]
+        keys = own["gram"].to_numpy(np.int64).view(np.uint64)
+        by_key = np.argsort(keys)
+        everywhere[level] = keys[by_key], own["value"].to_numpy(float)[by_key], own["n"].to_numpy(np.int64)[by_key]
+    first = shorter[0].filter((F.col("level") == 1) & (F.col("gram") == int(START))).first()
+    blocks = filled.filter(F.col("parts").isNotNull()).drop("gram", "n", "log_p", "gain")
+    log_start = first["value"] if first else 0.0
+    return Model(shorter[0], blocks, everywhere, discount[order], order, tokens, types, log_unknown, log_start, bits)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,37 +346,47 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     probability; `base_score` that of single words with a tenth added to each count.
     Null texts count as empty; rows may repeat a key or lack one.
 
-    Each chunk of documents sends its n-grams to the buckets that hold their values,
-    and gets back one sum for each document and bucket.
+    Frequent n-grams are looked up where the text is. Each chunk of documents sends
+    the others to the buckets that hold their values, and gets back one sum for each
+    document and bucket.
     """
-    bits, order = model.bits, model.order
+    bits, order, frequent, discount = model.bits, model.order, model.frequent, model.discounts
     scale = model.tokens + 0.1 * (model.types + 1)
     log_unknown, log_start = model.log_unknown, model.log_start
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, (ids, keys, bounds) in enumerate(chunks(batches)):
-            names = pa.RecordBatch.from_arrays([ids], ["id"])
+            chunk, size = task + number, len(ids)
+            sums = {"id": ids, "every": np.diff(bounds) + 1}
             for n, grams, _, _, rows in levels(*padded(keys, bounds), order):
                 if n == 1:
                     grams, rows = grams[grams != START], rows[grams != START]
+                known, value, count = frequent[n]
+                at = np.minimum(np.searchsorted(known, grams), max(0, len(known) - 1))
+                hit = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                at, near = at[hit], rows[hit]
+                if n == 1:
+                    sums["seen"] = np.bincount(near, minlength=size)
+                    sums["base"] = np.bincount(near, np.log10((count[at] + 0.1) / scale), size)
+                    sums["sums"] = np.full(size, log_start)
+                sums["sums"] += np.bincount(near, value[at], size)
+                grams, rows = grams[~hit], rows[~hit]
                 by_key = np.argsort(grams)
                 grams, rows = grams[by_key], rows[by_key].astype("<u4")
-                edge = cuts(grams, bits)
                 out = []
-                for b, (i, j) in enumerate(zip(edge[:-1], edge[1:])):
-                    if j > i:
-                        starts = np.flatnonzero(np.concatenate([[True], grams[i + 1 : j] != grams[i : j - 1]]))
-                        runs = np.diff(np.append(starts, j - i)).astype("<u4")
-                        out.append((task + number, b, n, len(ids), pack_sorted(grams[i:j][starts]), pack_small(runs), pack_small(rows[i:j]), None))
-                if n == 1:  # the ids travel once, with a bucket that only carries them
-                    packed = pa.ipc.new_stream(sink := pa.BufferOutputStream(), names.schema)
-                    packed.write_batch(names)
+                for b, i, j in by_bucket(grams, bits):
+                    starts = np.flatnonzero(np.concatenate([[True], grams[i + 1 : j] != grams[i : j - 1]]))
+                    runs = np.diff(np.append(starts, j - i)).astype("<u4")
+                    out.append((chunk, b, n, size, pack_sorted(grams[i:j][starts]), pack_small(runs), pack_small(rows[i:j]), None))
+                if n == order:  # what is known here travels with a bucket that only carries it
+                    own = pa.record_batch(sums)
+                    packed = pa.ipc.new_stream(sink := pa.BufferOutputStream(), own.schema)
+                    packed.write_batch(own)
                     packed.close()
-                    out.append((task + number, 2**bits + number % 2**bits, 0, len(ids), None, None, None, sink.getvalue().to_pybytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (f.type for f in ASKED))], schema=ASKED
-                )
+                    out.append((chunk, 2**bits + number % 2**bits, 0, size, None, None, None, sink.getvalue().to_pybytes()))
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), ASKED)], schema=ASKED)
 
     def pack_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,30 +397,28 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
             for at_level in np.unique(level):
                 by_key = np.flatnonzero(level == at_level)
                 by_key = by_key[np.argsort(keys[by_key])]
-                edge = cuts(keys[by_key], bits)
-                for b, (i, j) in enumerate(zip(edge[:-1], edge[1:])):
-                    if j > i:
-                        at = by_key[i:j]
-                        out.append((b, at_level, pack_sorted(keys[at]), pack_small(n[at]), pack_small(value[at])))
+                for b, i, j in by_bucket(keys[by_key], bits):
+                    at = by_key[i:j]
+                    out.append((b, at_level, pack_sorted(keys[at]), pack_small(n[at]), pack_small(value[at])))
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*out), VALUES)], schema=VALUES
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), VALUES)], schema=VALUES)
+
+    def open_values(stored: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, values and counts of a packed row or a block."""
+        if stored["grams"]:
+            return unpack_sorted(stored["grams"]), unpack_small(stored["value"], "<f8"), unpack_small(stored["n"], "<i8")
+        parts, firsts, lasts, times = unpack_block(stored)
+        before, after = unpack_small(stored["before"], "<f8"), unpack_small(stored["after"], "<f8")
+        value = np.log10(less(times, discount)) + before[firsts] + after[lasts]
+        return mix(parts[firsts] * PARTS + parts[lasts]), value, times
 
     def answer(messages: pa.Table, values: pa.Table) -> pa.Table:
         tables = {}
         for n in set(values["level"].to_pylist()):
-            parts = [x for x in values.to_pylist() if x["level"] == n]
-            grams = np.concatenate([unpack_sorted(x["grams"]) for x in parts])
+            found = [open_values(x) for x in values.filter(pc.equal(values["level"], n)).to_pylist()]
+            grams, value, count = map(np.concatenate, zip(*found))
             by_key = np.argsort(grams)
-            tables[n] = tuple(
-                x[by_key]
-                for x in (
-                    grams,
-                    np.concatenate([unpack_small(x["value"], "<f8") for x in parts]),
-                    np.concatenate([unpack_small(x["n"], "<i8") for x in parts]),
-                )
-            )
+            tables[n] = grams[by_key], value[by_key], count[by_key]
         none = np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64)
         out = []
         for m in messages.to_batches():
@@ -341,7 +426,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 *(m.column(c).to_pylist() for c in ("chunk", "level", "size", "grams", "runs", "rows", "names"))
             ):
                 if names is not None:
-                    out.append((chunk, size, None, None, None, None, None, names))
+                    out.append((chunk, size, None, None, None, None, names))
                     continue
                 known, value, n = tables.get(level, none)
                 wanted, runs, rows = unpack_sorted(keys), unpack_small(runs, "<u4"), unpack_small(rows, "<u4")
@@ -351,40 +436,38 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 # only the documents that sent something get an answer
                 touched, rows = np.unique(rows, return_inverse=True)
                 sums = pack_small(np.bincount(rows, np.repeat(gain, runs)))
-                base = seen = every = None
+                base = seen = None
                 if level == 1:
                     count = np.where(found, n[at] if len(known) else 0, 0)
                     base = pack_small(np.bincount(rows, np.repeat(np.log10((count + 0.1) / scale), runs)))
                     seen = pack_small(np.bincount(rows, np.repeat(found, runs)).astype("<i8"))
-                    every = pack_small(np.bincount(rows).astype("<i8"))
-                out.append((chunk, size, pack_small(touched), sums, base, seen, every, None))
+                out.append((chunk, size, pack_small(touched), sums, base, seen, None))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), ANSWERED)] if out else [[]] * len(ANSWERED), schema=ANSWERED)
 
     def add_up(answers: pa.Table) -> pa.Table:
-        size = answers["size"][0].as_py()
-        kinds = {"sums": "<f8", "base": "<f8", "seen": "<i8", "every": "<i8"}
-        sums = {column: np.zeros(size, kind) for column, kind in kinds.items()}
+        own = pa.ipc.open_stream(next(x for x in answers["names"].to_pylist() if x)).read_all()
+        kinds = {"sums": "<f8", "base": "<f8", "seen": "<i8"}
+        sums = {column: own[column].to_numpy().astype(kind) for column, kind in kinds.items()}
         # sorted, so that sums are added in one order whatever arrived first
         for part in sorted((x for x in answers.to_pylist() if x["rows"]), key=lambda x: (x["rows"], x["sums"])):
             rows = unpack_small(part["rows"], "<u4")
             for column, kind in kinds.items():
                 if part[column]:
                     sums[column][rows] += unpack_small(part[column], kind)
-        names = next(x for x in answers["names"].to_pylist() if x)
-        ids = pa.ipc.open_stream(names).read_all()["id"]
         return pa.table(
-            {"id": ids, "n_tokens": sums["every"], "n_known": sums["seen"], "base_score": sums["base"], "score": sums["sums"] + log_start}
+            {"id": own["id"], "n_tokens": own["every"], "n_known": sums["seen"], "base_score": sums["base"], "score": sums["sums"]}
         )
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     asked = texts.mapInArrow(ask, "chunk long, bucket int, level int, size int, grams binary, runs binary, rows binary, names binary")
-    values = model.grams.select("level", "gram", "n", "value").mapInArrow(
+    values = model.shorter.select("level", "gram", "n", "value").mapInArrow(
         pack_values, "bucket int, level int, grams binary, n binary, value binary"
     )
+    values = values.unionByName(model.blocks.withColumn("level", F.lit(order)), allowMissingColumns=True)
     answers = (
         asked.groupBy("bucket")
         .cogroup(values.groupBy("bucket"))
-        .applyInArrow(answer, "chunk long, size int, rows binary, sums binary, base binary, seen binary, every binary, names binary")
+        .applyInArrow(answer, "chunk long, size int, rows binary, sums binary, base binary, seen binary, names binary")
     )
     return (
         answers.groupBy("chunk")
@@ -393,14 +476,21 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     )
 
 
+BLOCK = [(c, pa.binary()) for c in ("parts", "first", "last", "times")]
+COUNTED = pa.schema([("bucket", pa.int32()), ("level", pa.int32()), *BLOCK])
+TOTALS = pa.schema(
+    [("level", pa.int32()), ("gram", pa.int64()), ("n", pa.int64()), ("types", pa.int64()), ("bucket", pa.int32()), ("size", pa.int64()), *BLOCK]
+)
+FILLED = pa.schema(
+    [("gram", pa.int64()), ("n", pa.int64()), ("log_p", pa.float64()), ("gain", pa.float64()), ("bucket", pa.int32()), ("size", pa.int64())]
+    + [*BLOCK, ("before", pa.binary()), ("after", pa.binary())]
+)
 ASKED = pa.schema(
     [("chunk", pa.int64()), ("bucket", pa.int32()), ("level", pa.int32()), ("size", pa.int32())]
     + [(c, pa.binary()) for c in ("grams", "runs", "rows", "names")]
 )
 VALUES = pa.schema([("bucket", pa.int32()), ("level", pa.int32())] + [(c, pa.binary()) for c in ("grams", "n", "value")])
-ANSWERED = pa.schema(
-    [("chunk", pa.int64()), ("size", pa.int32())] + [(c, pa.binary()) for c in ("rows", "sums", "base", "seen", "every", "names")]
-)
+ANSWERED = pa.schema([("chunk", pa.int64()), ("size", pa.int32())] + [(c, pa.binary()) for c in ("rows", "sums", "base", "seen", "names")])
 
 
 def score_held_out(docs: DataFrame, order: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:

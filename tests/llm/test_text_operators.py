@@ -61,13 +61,13 @@ class PlainKatz:
         return sum(math.log10(self.probability(w, c)) for c, w in zip(t, t[1:]))
 
 
-@pytest.mark.parametrize("min_count", [1, 2])
-def test_language_model_equals_recursive_evaluation(spark, prose, min_count):
+@pytest.mark.parametrize("min_count,frequent", [(1, 1), (1, 0.002), (2, 1e-5)])
+def test_language_model_equals_recursive_evaluation(spark, prose, min_count, frequent):
     plain = PlainKatz(prose, min_count)
     for context in ("<s>", b"w0", b"w7", b"w59", b"never-seen"):
         total = sum(plain.probability(w, context) for w in plain.one) + plain.probability("unseen", context)
         assert total == pytest.approx(1.0, abs=1e-12)
-    model = katz.train(spark.createDataFrame(rows(prose), SCHEMA), min_count=min_count)
+    model = katz.train(spark.createDataFrame(rows(prose), SCHEMA), min_count=min_count, frequent=frequent)
     asked = [*prose, "W0 w1\tnever-seen w0", "never seen"]
     for r in katz.score(spark.createDataFrame(rows(asked), SCHEMA), model).collect():
         text = asked[r["doc_id"]]
@@ -78,7 +78,7 @@ def test_language_model_equals_recursive_evaluation(spark, prose, min_count):
 
 def test_pairs_of_words_seen_once_are_stored(spark):
     model = katz.train(spark.createDataFrame(rows(["a b c", "a b d"]), SCHEMA))
-    assert model.grams.filter("level = 2").count() == 6  # with the marks around each text
+    assert model.blocks.groupBy().sum("size").first()[0] == 6  # with the marks around each text
 
 
 def test_held_out_text_is_more_likely_than_by_single_words(spark):
