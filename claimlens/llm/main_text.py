@@ -43,9 +43,10 @@ FRAME_NAMES = set(
     "subscribe widget".split()
 )
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+TAG_REST = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-UNSEEN_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in UNSEEN}
+UNSEEN_END = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in UNSEEN}
 
 
 def is_frame(tag: str, attributes: str, in_article: bool) -> bool:
@@ -62,12 +63,16 @@ def blocks(html: str) -> list[tuple[int, str]]:
     """(what the markup says, text) for each block outside the frame, in page order.
 
     Unclosed elements end with their parent; an article that starts inside an
-    unclosed part of the frame ends that part.
+    unclosed part of the frame ends that part. A tag that the page never ends takes the
+    rest of the page; after a quote without its partner, tags end at the next `>`. No
+    part is scanned twice, so broken pages take no longer than others.
     """
     found: list[tuple[int, str]] = []
     text: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # (tag, in the frame, in an article)
+    opened: Counter[str] = Counter()  # how often each tag is on the stack
     frame = article = False
+    quotes = True
 
     def close_block() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -83,9 +88,15 @@ def blocks(html: str) -> list[tuple[int, str]]:
         if not match:
             break
         at = match.end()
-        closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
+        closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
+        rest = TAG_REST.match(html, at) if quotes else None
+        quotes = rest is not None
+        end = rest.end() if rest else html.find(">", at) + 1
+        if not end:
+            break
+        attributes, at = html[at : end - 1], end
         if tag in UNSEEN_END and not closing:
             end = UNSEEN_END[tag].search(html, at)
             at = end.end() if end else size
@@ -97,11 +108,12 @@ def blocks(html: str) -> list[tuple[int, str]]:
         if tag in VOID:
             continue
         if closing:
-            place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if place is not None:
+            if opened[tag]:
+                place = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
                 if frame != stack[place][1]:
                     close_block()
                 _, frame, article = stack[place]
+                opened.subtract(name for name, _, _ in stack[place:])
                 del stack[place:]
         elif tag in BLOCKS or tag in FRAME or attributes:
             starts_article = tag in ("article", "main")
@@ -111,6 +123,7 @@ def blocks(html: str) -> list[tuple[int, str]]:
             if inside and not frame:
                 close_block()
             stack.append((tag, frame, article))
+            opened[tag] += 1
             frame, article = frame or inside, article or starts_article
     close_block()
     return found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,23 @@ def test_main_text_keeps_the_article_only(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_broken_markup_is_read_in_one_pass():
+    # made-up broken pages of 1 MB or more
+    pages = {
+        "<p>start</p>" + "<b " * 350_000: ["start"],
+        "<p>start</p>" + "<i x>" * 150_000 + "</b>" * 150_000 + "end": ["start", "end"],
+        "<a '>' " * 150_000 + '"<p>end</p>': None,
+        "<title>x" + "</title " * 150_000: [],
+        "<! " * 350_000: [],
+    }
+    began = time.monotonic()
+    for html, lines in pages.items():
+        found = [line for _, line in main_text.blocks(html)]
+        assert lines is None or found == lines
+    assert time.monotonic() - began < 30
+    assert main_text.blocks("<p title='a > b'>1 < 2</p><p class=\"x>2</p>") == [(0, "1 < 2"), (0, "2")]
+
+
 def test_main_text_loses_large_unmarked_menus(spark):
     menu = "".join(f"<div>All the offers of department {i}</div>" for i in range(40))
     rows = [(i, f"http://a.example/{i:02}", f"{menu}<div>Story w{i}</div>") for i in range(12)]
