@@ -92,65 +92,3 @@ SELECT i.entity_num,
        CASE WHEN COALESCE(s.same_slot_repeats, 0) > 0 THEN 'error' ELSE 'ok' END AS verdict
 FROM i LEFT JOIN s USING (entity_num) LEFT JOIN u USING (entity_num)
 """
-
-_ISO = "strftime(timezone('UTC', {c}), '%Y-%m-%dT%H:%M:%S.%fZ')"
-
-AUDIT_SECTIONS_SQL = f"""
-WITH {AUDIT_BASE_SQL} {_NUMBERS_BY.format(k="")}
-, b AS (SELECT debtor, claim_no, sei, protocol, COUNT(*) AS n,
-               COUNT(DISTINCT page_no) AS pages, COUNT(DISTINCT row_pos) AS positions,
-               MIN(created_at) AS t0, MAX(created_at) AS t1
-        FROM base GROUP BY debtor, claim_no, sei, protocol HAVING COUNT(*) > 1)
-, c AS (SELECT debtor, claim_no, sei, protocol, page_no, row_pos, COUNT(*) AS n,
-               MIN(created_at) AS t0, MAX(created_at) AS t1
-        FROM base GROUP BY debtor, claim_no, sei, protocol, page_no, row_pos HAVING COUNT(*) > 1)
-, d AS (SELECT debtor, claim_no, page_no, row_pos, COUNT(*) AS n,
-               COUNT(DISTINCT sei) AS s, COUNT(DISTINCT protocol) AS p,
-               COUNT(DISTINCT rank_no) AS r, COUNT(DISTINCT amount_text) AS v
-        FROM base GROUP BY debtor, claim_no, page_no, row_pos
-        HAVING greatest(COUNT(DISTINCT sei), COUNT(DISTINCT protocol),
-                        COUNT(DISTINCT rank_no), COUNT(DISTINCT amount_text)) > 1)
-SELECT 'A_RESUMO' AS section, NULL::VARCHAR AS debtor, NULL::VARCHAR AS claim_no,
-       NULL::VARCHAR AS sei_no, NULL::VARCHAR AS protocol, NULL::INTEGER AS page_no,
-       NULL::INTEGER AS row_pos, NULL::BIGINT AS n,
-       json_object('total_linhas', (SELECT COUNT(*) FROM base),
-                   'itens_logicos_repetidos', (SELECT COUNT(*) FROM items WHERE n > 1),
-                   'excesso_total_por_item_logico', (SELECT COALESCE(SUM(n - 1), 0) FROM items)::BIGINT,
-                   'repeticoes_no_mesmo_alvo', (SELECT COUNT(*) FROM slots WHERE n > 1),
-                   'excesso_total_no_mesmo_alvo', (SELECT COALESCE(SUM(n - 1), 0) FROM slots)::BIGINT,
-                   'xpaths_instaveis', (SELECT COUNT(*) FROM unstable))::VARCHAR AS details,
-       1 AS section_order, 0::BIGINT AS sort_value
-UNION ALL
-SELECT 'B_TOP_ITENS_REPETIDOS', debtor, claim_no, sei, protocol, NULL, NULL, n,
-       json_object('paginas_distintas', pages, 'xpaths_distintos', positions,
-                   'criado_em_min', {_ISO.format(c="t0")}, 'criado_em_max', {_ISO.format(c="t1")})::VARCHAR,
-       2, n FROM b
-UNION ALL
-SELECT 'C_TOP_REPETICAO_MESMO_ALVO', debtor, claim_no, sei, protocol, page_no, row_pos, n,
-       json_object('criado_em_min', {_ISO.format(c="t0")}, 'criado_em_max', {_ISO.format(c="t1")})::VARCHAR,
-       3, n FROM c
-UNION ALL
-SELECT 'D_XPATH_INSTAVEL', debtor, claim_no, NULL, NULL, page_no, row_pos, n,
-       json_object('seis_distintos', s, 'protocolos_distintos', p,
-                   'ordens_distintas', r, 'valores_distintos', v)::VARCHAR,
-       4, n FROM d
-"""
-
-_REPORT_ORDER = """section_order ASC NULLS LAST, sort_value DESC NULLS LAST,
-  debtor ASC NULLS LAST, claim_no ASC NULLS LAST, sei_no ASC NULLS LAST,
-  protocol ASC NULLS LAST, page_no ASC NULLS LAST, row_pos ASC NULLS LAST"""
-
-LEDGER_AUDIT_REPORT_SQL = f"""
-SELECT * FROM ({AUDIT_SECTIONS_SQL}) sections
-ORDER BY {_REPORT_ORDER}
-LIMIT 400
-"""
-
-AUDIT_TOP_FINDINGS_SQL = f"""
-SELECT * FROM (
-  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY section ORDER BY {_REPORT_ORDER}) AS INTEGER)
-         AS rank_in_section
-  FROM ({AUDIT_SECTIONS_SQL}) sections
-  WHERE section IN ('C_TOP_REPETICAO_MESMO_ALVO', 'D_XPATH_INSTAVEL')
-) ranked WHERE rank_in_section <= 3
-"""

@@ -119,10 +119,21 @@ CONTROL_ROWS = _struct(
     ("validation_worker_id", _S),
 )
 
+CRAWL_ATTEMPTS = _struct(
+    ("attempt_id", _L),
+    ("capture_id", _I),
+    ("entity_num", _L),
+    ("started_at", _TS),
+    ("ended_at", _TS),
+    ("worker_id", _S),
+    ("crawler_version", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "page_captures": PAGE_CAPTURES,
     "claim_ledger": CLAIM_LEDGER,
     "declared_totals_log": DECLARED_TOTALS_LOG,
     "progress_events": PROGRESS_EVENTS,
     "control_rows": CONTROL_ROWS,
+    "crawl_attempts": CRAWL_ATTEMPTS,
 }

@@ -19,9 +19,6 @@ CASES = [
     (jobs.unstable_slots, sql.UNSTABLE_SLOTS_SQL),
     (jobs.summary, sql.AUDIT_SUMMARY_SQL),
     (jobs.verdict_by_entity, sql.AUDIT_VERDICT_BY_ENTITY_SQL),
-    (jobs.sections, sql.AUDIT_SECTIONS_SQL),
-    (jobs.top_findings, sql.AUDIT_TOP_FINDINGS_SQL),
-    (jobs.audit_report_lazy, sql.LEDGER_AUDIT_REPORT_SQL),
     (jobs.audit_base, sql.NORMALIZED_LEDGER_SQL),
 ]
 
@@ -81,6 +78,44 @@ def test_hand_written_audit(spark):
     assert json.loads(b.details)["criado_em_min"] == "2026-01-05T00:01:00.000000Z"
 
 
+def test_report_rows_and_their_order(spark):
+    def saved(first, last):
+        return {"criado_em_min": f"2026-01-05T00:{first:02}:00.000000Z", "criado_em_max": f"2026-01-05T00:{last:02}:00.000000Z"}
+
+    repeated = [
+        ("A", "10", "S1", "P1", None, None, 3, {"paginas_distintas": 2, "xpaths_distintos": 2} | saved(1, 3)),
+        ("B", "20", "S3", "P3", None, None, 2, {"paginas_distintas": 1, "xpaths_distintos": 1} | saved(6, 7)),
+        ("C", "30", "S5", "P5", None, None, 2, {"paginas_distintas": 0, "xpaths_distintos": 0} | saved(9, 10)),
+    ]
+    same_slot = [
+        ("A", "10", "S1", "P1", 1, 0, 2, saved(1, 2)),
+        ("B", "20", "S3", "P3", 1, 0, 2, saved(6, 7)),
+        ("C", "30", "S5", "P5", None, None, 2, saved(9, 10)),
+    ]
+    unstable = [
+        ("A", "11", None, None, 1, 1, 2, dict(seis_distintos=2, protocolos_distintos=1, ordens_distintas=1, valores_distintos=0)),
+        ("B", "20", None, None, 1, 0, 2, dict(seis_distintos=1, protocolos_distintos=1, ordens_distintas=1, valores_distintos=2)),
+    ]
+    summary = dict(
+        total_linhas=11, itens_logicos_repetidos=3, excesso_total_por_item_logico=4,
+        repeticoes_no_mesmo_alvo=3, excesso_total_no_mesmo_alvo=3, xpaths_instaveis=2,
+    )
+    expected = [("A_RESUMO", *[None] * 7, summary, 1, 0)]
+    for order, (name, rows) in enumerate(
+        {"B_TOP_ITENS_REPETIDOS": repeated, "C_TOP_REPETICAO_MESMO_ALVO": same_slot, "D_XPATH_INSTAVEL": unstable}.items(), 2
+    ):
+        expected += [(name, *r, order, r[6]) for r in rows]
+
+    def read(df):
+        return [tuple(json.loads(v) if c == "details" else v for c, v in r.asDict().items()) for r in df.collect()]
+
+    sections = audit.audit_sections(audit.normalize_ledger(_ledger(spark, HAND)))
+    assert read(audit.ledger_audit_report(sections)) == expected
+    assert read(audit.ledger_audit_report(sections, 5)) == expected[:5]
+    top = read(audit.audit_top_findings(sections, 2).orderBy("section", "rank_in_section"))
+    assert top == [(*expected[i], rank) for i, rank in ((4, 1), (5, 2), (7, 1), (8, 2))]
+
+
 def test_empty_ledger_gives_zero_summary(spark):
     base = audit.normalize_ledger(spark.createDataFrame([], schemas.CLAIM_LEDGER))
     assert audit.audit_summary(base).collect()[0].asDict() == {c: 0 for c in audit.SUMMARY_COLUMNS}
