@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from claimlens.plans import capture_jobs as jobs
 from test_ingest import list_html, subtable_html
-from test_register import CRAWLS, by_key, claim, write_captures
+from test_register import CRAWLS, T0, by_key, claim, ledger_table, write_captures
 
 
 @pytest.fixture()
@@ -44,3 +46,16 @@ def test_what_to_fetch_again(spark, crawls):
     needs |= {(3, 5, 2, None, "page"), (3, 5, 3, None, "page"), (2, 2, 1, None, "page")}
     plan = [tuple(r) for r in jobs.refetch_plan(spark, crawls).collect()]
     assert len(plan) == len(needs) and set(plan) == needs
+
+
+def test_rows_that_a_stopped_run_has_not_saved(spark, crawls):
+    saved = [{"id": 7, "entity_num": 1, "page_no": 1, "row_pos": 1}, {"id": 8, "entity_num": 1, "page_no": 1, "row_pos": 0}]
+    ledger_table(spark, saved).write.parquet(f"{crawls}/claim_ledger.parquet")
+    left = {(r.entity_num, r.row_pos) for r in jobs.rows_after_checkpoint(spark, crawls).collect()}
+    assert left == {(1, 1), (1, 2), (2, 0)}  # the row saved last counts, not the farthest
+
+
+def test_freshness_is_that_of_the_last_usable_page(spark, crawls):
+    found = {e: (at.replace(tzinfo=None) - T0, crawl, end) for (e,), (at, crawl, end) in by_key(jobs.capture_freshness(spark, crawls), 1).items()}
+    minutes = {e: (at // dt.timedelta(minutes=1), crawl, end) for e, (at, crawl, end) in found.items()}
+    assert minutes == {1: (4, 3, False), 2: (1, 1, True), 5: (6, 3, False)}
