@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,17 @@ def parsed(spark):
     return extract.parse_captures(captures(spark)).cache()
 
 
+def test_a_large_batch_is_parsed_in_small_portions():
+    n = 2 * extract.CAPTURES_AT_ONCE + 1
+    page = list_html([("C-1", "2016", "Comum", "S-1", "P-1", "Aguardando")], last=True)
+    columns = {"snapshot_id": list(range(n)), "capture_id": [1] * n, "entity_num": [1] * n, "kind": ["list"] * n,
+               "page_no": [1] * n, "row_pos": [None] * n, "captured_at": [T0] * n, "html": [page] * n}
+    got = list(extract._parse_batches([pa.RecordBatch.from_pydict(columns)]))
+    assert [b.num_rows for b in got] == [extract.CAPTURES_AT_ONCE, extract.CAPTURES_AT_ONCE, 1]
+    assert [i for b in got for i in b.column("snapshot_id").to_pylist()] == list(range(n))
+    assert all(rows[0]["cells"][0] == "C-1" for b in got for rows in b.column("grid_rows").to_pylist())
+
+
 def test_ledger_rows(spark, parsed):
     rows = {r.row_pos: r for r in ingest.ledger_rows(parsed).collect()}
     assert sorted(rows) == [0, 1, 2, 15]
