@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimlens import schemas
 from claimlens.plans import capture_jobs, ingest
 from claimlens.operators import extract
+from claimlens.streaming import jobs
 
 NOTICE = "Ordem Cronológica de Pagamento não disponível nesta consulta!"
 HEADERS = ["", "Precatório Nº", "Venc.", "Natureza", "N° SEI", "Protocolo", "Situação"]
@@ -161,6 +162,21 @@ def test_odd_tables_ingest_cleanly(spark):
     assert ledger.count() == ledger.select("id").distinct().count()
 
 
+def test_one_streamed_file_is_parsed_by_several_tasks(spark, scratch_dir):
+    captures(spark).coalesce(1).write.parquet(f"{scratch_dir}/source")
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")  # more splits than cores, though only one of them has rows
+    try:
+        folders = [f"{scratch_dir}/{f}" for f in ("source", "pages", "quarantine", "checkpoint")]
+        jobs.start_ingest(spark, *folders).awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    stored = jobs.parsed_pages(spark, f"{scratch_dir}/pages").read()
+    assert stored.count() == 10
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_wide_export_has_a_column_per_discovered_key(spark, scratch_dir, monkeypatch):
     df = captures(spark)
     monkeypatch.setattr(capture_jobs, "parsed", lambda *a, **k: extract.parse_captures(df))
