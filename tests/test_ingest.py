@@ -196,6 +196,28 @@ def test_wide_export_has_a_column_per_discovered_key(spark, scratch_dir, monkeyp
     assert len(spark.read.option("header", "true").csv(f"{scratch_dir}/wide").collect()) == 4
 
 
+def test_wide_export_puts_rare_keys_on_further_sheets(spark, scratch_dir, monkeypatch):
+    made_up = [
+        (1, 1, 1, "list", 1, None, T0, list_html([(f"C-{i}", "2016", "Comum", "S", "P", "Pago") for i in range(15)], last=True)),
+        *[(i + 2, 1, 1, "subtable", 1, i, T0, subtable_html(i, [[f'R$ {i},"0', ""], [f"{i}º", f"v{i}"]])) for i in range(15)],
+    ]
+    df = spark.createDataFrame(made_up, schemas.PAGE_CAPTURES)
+    monkeypatch.setattr(capture_jobs, "parsed", lambda *a, **k: extract.parse_captures(df))
+    monkeypatch.setattr(capture_jobs, "SHEET_KEYS", 8)
+    wide = capture_jobs.export_wide(spark, "unused", target=f"{scratch_dir}/wide")
+    assert not [c for c in wide.columns if c.startswith("Subtabela")] and "Precatório Nº" in wide.columns
+    assert [r.other_fields for r in wide.collect()] == [
+        {f'Subtabela - R$ {i},"0': "", f"Subtabela - {i}º": f"v{i}"} for i in range(15)]
+    found = {}
+    for sheet in range(4):  # 30 keys, 8 to a sheet
+        table = spark.read.option("header", "true").csv(f"{scratch_dir}/wide-further-sheets/sheet={sheet}")
+        assert table.columns[:3] == ["capture_id", "entity_num", "row_pos"] and table.count() == (4 if sheet < 3 else 3)
+        for r in table.collect():
+            found |= {c: (r["row_pos"], v) for c, v in r.asDict().items() if v and c.endswith("º")}
+        assert len([c for c in table.columns if c.startswith("Subtabela")]) == (8 if sheet < 3 else 6)
+    assert found == {f"Subtabela - {i}º": (str(i), f"v{i}") for i in range(15)}
+
+
 def test_latest_fragment_wins_even_without_a_panel(spark, monkeypatch):
     rows = [r.asDict() for r in captures(spark).collect()]
     later = dict(next(r for r in rows if r["snapshot_id"] == 5), snapshot_id=50, html="<div>Carregando</div>")
