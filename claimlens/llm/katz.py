@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from claimlens.storage import discard, materialize
 
 PARTS = np.uint64(0xD6E8FEB86659FD93)  # tells the first part of an n-gram from the last
 START, END = np.uint64(1), np.uint64(2)  # keys of the marks before and after a text
-CHUNK_TOKENS = 1_000_000  # tokens sorted and packed at a time
-BUCKET_BYTES = 24_000_000  # text whose n-grams share a bucket, roughly
+CHUNK_TOKENS = 1_500_000  # tokens sorted and packed at a time
+BUCKET_BYTES = 48_000_000  # text whose n-grams share a bucket, roughly
 DISCOUNTED = 5  # counts up to this one are discounted
 FREQUENT = 1e-5  # n-grams above this share of all tokens, at most 100,000 a length, are known to every task
 
@@ -59,7 +60,7 @@ class Model:
 def padded(keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one sequence with START and END around each, and the row of each token."""
     lengths = np.diff(bounds) + 2
-    rows = np.repeat(np.arange(len(lengths)), lengths)
+    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     firsts = np.cumsum(lengths) - lengths
     sequence = np.empty(len(rows), np.uint64)
     inside = np.ones(len(rows), bool)
@@ -88,10 +89,24 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
             sizes.append(np.diff(bounds))
             held += len(found)
             if held >= CHUNK_TOKENS:
-                yield pa.concat_arrays(ids), np.concatenate(keys), np.concatenate([[0], *sizes]).cumsum()
-                ids, keys, sizes, held = [], [], [], 0
+                parts, ids, keys, sizes, held = (ids, keys, sizes), [], [], [], 0
+                yield chunk_of(*parts)
     if ids:
-        yield pa.concat_arrays(ids), np.concatenate(keys), np.concatenate([[0], *sizes]).cumsum()
+        yield chunk_of(ids, keys, sizes)
+
+
+def chunk_of(ids: list[pa.Array], keys: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The parts of a chunk as one."""
+    every = pa.concat_arrays(ids)
+    ids.clear()
+    return every, joined(keys), np.concatenate([[0], *sizes]).cumsum()
+
+
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """All parts as one array; the list is emptied, so that they aren't held twice."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -122,6 +137,18 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return unpack_small(data, "<u8").cumsum(dtype=np.uint64)
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """Numbers of which many are equal: each once, in order, and the place of every one there."""
+    distinct, at = np.unique(values, return_inverse=True)
+    once = pack_small(distinct)
+    return len(once).to_bytes(8, "little") + once + pack_small(at.astype("<u4"))
+
+
+def unpack_repeated(data: bytes, kind: str) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return unpack_small(data[8:end], kind)[unpack_small(data[end:], "<u4")]
+
+
 def by_bucket(sorted_keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
     """(bucket, begin, end) for each bucket that occurs in sorted keys; a bucket is a range of keys."""
     buckets = (sorted_keys >> np.uint64(64 - bits)).astype(np.int64)
@@ -131,9 +158,9 @@ def by_bucket(sorted_keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, in
 
 def pack_block(first: np.ndarray, last: np.ndarray, times: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
     """The sorted distinct parts, each n-gram's places of its first and last part there, and its count."""
-    parts, at = np.unique(np.concatenate([first, last]), return_inverse=True)
-    at = at.astype(np.uint64)
-    pairs = at[: len(first)] << np.uint64(32) | at[len(first) :]
+    parts = np.unique(np.concatenate([first, last]))
+    pairs = np.searchsorted(parts, first).astype(np.uint64) << np.uint64(32)
+    pairs |= np.searchsorted(parts, last).astype(np.uint64)
     order = np.argsort(pairs)
     pairs = pairs[order]
     firsts = np.diff(pairs >> np.uint64(32), prepend=np.uint64(0))
@@ -152,19 +179,23 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
     seen n times, which the discounts need; those under `min_count` are only there.
     """
 
+    def packed(n: int, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple]:
+        found, at, times = np.unique(grams, return_index=True, return_counts=True)
+        out = []
+        for b, i, j in by_bucket(found, bits):
+            if n == 1:
+                block = pack_sorted(found[i:j]), None, None, pack_small(times[i:j].astype("<i8"))
+            else:
+                block = pack_block(first[at[i:j]], last[at[i:j]], times[i:j])
+            out.append((b, n, *block))
+        return out
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, bounds in chunks(batches):
             for n, grams, first, last, _ in levels(*padded(keys, bounds), order):
-                found, at, times = np.unique(grams, return_index=True, return_counts=True)
-                out = []
-                for b, i, j in by_bucket(found, bits):
-                    if n == 1:
-                        block = pack_sorted(found[i:j]), None, None, pack_small(times[i:j].astype("<i8"))
-                    else:
-                        block = pack_block(first[at[i:j]], last[at[i:j]], times[i:j])
-                    out.append((b, n, *block))
-                if out:
+                if out := packed(n, grams, first, last):
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), COUNTED)], schema=COUNTED)
+            del keys, bounds, grams, first, last, out  # before the next chunk is read
 
     def total(messages: pa.Table) -> pa.Table:
         bucket, level = messages["bucket"][0].as_py(), messages["level"][0].as_py()
@@ -172,12 +203,13 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
             grams = np.concatenate([unpack_sorted(x.as_py()) for x in messages["parts"]])
             times = np.concatenate([unpack_small(x.as_py(), "<i8") for x in messages["times"]])
         else:
-            found = []
-            for message in messages.to_pylist():
-                parts, firsts, lasts, times = unpack_block(message)
-                found.append((parts[firsts], parts[lasts], times))
-            first, last, times = map(np.concatenate, zip(*found))
-            grams = mix(first * PARTS + last)
+            found = [], [], [], []
+            for i in range(len(messages)):
+                parts, firsts, lasts, times = unpack_block(messages.slice(i, 1).to_pylist()[0])
+                first, last = parts[firsts], parts[lasts]
+                for column, values in zip(found, (first, last, times, mix(first * PARTS + last))):
+                    column.append(values)
+            first, last, times, grams = map(joined, found)
         by_key = np.argsort(grams)
         grams = grams[by_key]
         starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -190,7 +222,9 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
         at, n = by_key[starts][n >= min_count], n[n >= min_count]
         if not len(n):
             return spread
-        block = dict(zip(("parts", "first", "last", "times"), ([x] for x in pack_block(first[at], last[at], n))))
+        first, last = first[at], last[at]
+        del grams, by_key, times, starts, at  # packing needs the room
+        block = dict(zip(("parts", "first", "last", "times"), ([x] for x in pack_block(first, last, n))))
         return pa.concat_tables([spread, table_of(TOTALS, 1, level=[level], bucket=[bucket], size=[len(n)], **block)])
 
     sent = "bucket int, level int, parts binary, first binary, last binary, times binary"
@@ -299,7 +333,7 @@ def train(
                 "log_p": log_p,
                 "gain": log_p - backoff[firsts[at]] + after[lasts[at]],
             }
-            block |= {"before": pack_small(before - backoff), "after": pack_small(after)}
+            block |= {"before": pack_repeated(before - backoff), "after": pack_repeated(after)}
             return pa.concat_tables([table_of(FILLED, len(at), **rows), table_of(FILLED, 1, **{k: [v] for k, v in block.items()})])
 
         sums = with_facts(blocks, known.withColumn("log_backoff", F.lit(0.0)), weigh, "gram long, taken double, free double")
@@ -372,8 +406,10 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     sums["sums"] = np.full(size, log_start)
                 sums["sums"] += np.bincount(near, value[at], size)
                 grams, rows = grams[~hit], rows[~hit]
+                del at, hit, near
                 by_key = np.argsort(grams)
                 grams, rows = grams[by_key], rows[by_key].astype("<u4")
+                del by_key
                 out = []
                 for b, i, j in by_bucket(grams, bits):
                     starts = np.flatnonzero(np.concatenate([[True], grams[i + 1 : j] != grams[i : j - 1]]))
@@ -387,6 +423,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     out.append((chunk, 2**bits + number % 2**bits, 0, size, None, None, None, sink.getvalue().to_pybytes()))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), ASKED)], schema=ASKED)
+            del ids, keys, bounds, grams, rows, out  # before the next chunk is read
 
     def pack_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -408,7 +445,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
         if stored["grams"]:
             return unpack_sorted(stored["grams"]), unpack_small(stored["value"], "<f8"), unpack_small(stored["n"], "<i8")
         parts, firsts, lasts, times = unpack_block(stored)
-        before, after = unpack_small(stored["before"], "<f8"), unpack_small(stored["after"], "<f8")
+        before, after = unpack_repeated(stored["before"], "<f8"), unpack_repeated(stored["after"], "<f8")
         value = np.log10(less(times, discount)) + before[firsts] + after[lasts]
         return mix(parts[firsts] * PARTS + parts[lasts]), value, times
 
@@ -421,27 +458,31 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
             tables[n] = grams[by_key], value[by_key], count[by_key]
         none = np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64)
         out = []
-        for m in messages.to_batches():
-            for chunk, level, size, keys, runs, rows, names in zip(
-                *(m.column(c).to_pylist() for c in ("chunk", "level", "size", "grams", "runs", "rows", "names"))
-            ):
+        chunk_at, level_at = messages["chunk"].to_pylist(), messages["level"].to_pylist()
+        in_order = sorted(range(len(messages)), key=lambda i: (chunk_at[i], level_at[i]))
+        for chunk, places in groupby(in_order, chunk_at.__getitem__):  # one answer, whatever the lengths asked for
+            sums = None
+            for i in places:
+                size, keys, runs, rows, names = (messages[c][i].as_py() for c in ("size", "grams", "runs", "rows", "names"))
                 if names is not None:
                     out.append((chunk, size, None, None, None, None, names))
                     continue
-                known, value, n = tables.get(level, none)
+                if sums is None:
+                    sums, base, seen, touched = np.zeros(size), np.zeros(size), np.zeros(size), np.zeros(size, bool)
+                known, value, n = tables.get(level_at[i], none)
                 wanted, runs, rows = unpack_sorted(keys), unpack_small(runs, "<u4"), unpack_small(rows, "<u4")
                 at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
                 found = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
-                gain = np.where(found, value[at] if len(known) else 0.0, log_unknown if level == 1 else 0.0)
-                # only the documents that sent something get an answer
-                touched, rows = np.unique(rows, return_inverse=True)
-                sums = pack_small(np.bincount(rows, np.repeat(gain, runs)))
-                base = seen = None
-                if level == 1:
+                gain = np.where(found, value[at] if len(known) else 0.0, log_unknown if level_at[i] == 1 else 0.0)
+                sums += np.bincount(rows, np.repeat(gain, runs), size)
+                touched[rows] = True
+                if level_at[i] == 1:
                     count = np.where(found, n[at] if len(known) else 0, 0)
-                    base = pack_small(np.bincount(rows, np.repeat(np.log10((count + 0.1) / scale), runs)))
-                    seen = pack_small(np.bincount(rows, np.repeat(found, runs)).astype("<i8"))
-                out.append((chunk, size, pack_small(touched), sums, base, seen, None))
+                    base += np.bincount(rows, np.repeat(np.log10((count + 0.1) / scale), runs), size)
+                    seen += np.bincount(rows, np.repeat(found, runs), size)
+            if sums is not None:  # only the documents that sent something get an answer
+                parts = np.flatnonzero(touched).astype("<u4"), sums[touched], base[touched], seen[touched].astype("<i8")
+                out.append((chunk, size, *map(pack_small, parts), None))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), ANSWERED)] if out else [[]] * len(ANSWERED), schema=ANSWERED)
 
     def add_up(answers: pa.Table) -> pa.Table:

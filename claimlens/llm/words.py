@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SPACES = b"\t\n\x0b\x0c\r "
 BASE = 0x9E3779B97F4A7C15 | 1
-SLICE_BYTES = 4_000_000  # text that is hashed at a time; a longer text is a slice of its own
+SLICE_BYTES = 1_000_000  # text that is hashed at a time; a longer text is a slice of its own
 
 
 def mix(x: np.ndarray) -> np.ndarray:

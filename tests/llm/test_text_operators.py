@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimlens.llm import bpe, katz, near_dup
@@ -76,6 +78,25 @@ def test_language_model_equals_recursive_evaluation(spark, prose, min_count, fre
         assert r["n_known"] == sum(w in plain.one for w in plain.tokens(text)[1:])
 
 
+def test_chunks_hold_their_words_once():
+    words_each = katz.CHUNK_TOKENS // 100
+    batch = pa.record_batch({"id": list(range(101)), "text": ["a b " * (words_each // 2)] * 101})
+    list(katz.chunks(iter([batch])))  # tables that are kept are made here
+    tracemalloc.start()
+    _, keys, _ = next(katz.chunks(iter([batch])))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(keys) >= katz.CHUNK_TOKENS
+    assert held < 1.5 * keys.nbytes
+
+
+def test_repeated_numbers_are_packed_once():
+    values = np.random.default_rng(1).choice(np.random.default_rng(2).normal(size=50), 10_000)
+    packed = katz.pack_repeated(values)
+    assert (katz.unpack_repeated(packed, "<f8") == values).all()
+    assert len(packed) < len(katz.pack_small(values)) / 3
+
+
 def test_pairs_of_words_seen_once_are_stored(spark):
     model = katz.train(spark.createDataFrame(rows(["a b c", "a b d"]), SCHEMA))
     assert model.blocks.groupBy().sum("size").first()[0] == 6  # with the marks around each text
