@@ -156,18 +156,29 @@ def approx_face_value_quantiles(canonical: DataFrame, accuracy: int = 10_000) ->
 def claim_identity_components(base: DataFrame) -> DataFrame:
     """Connected components of rows sharing a claim number (per debtor), SEI or protocol.
 
-    Rows and shared keys form a bipartite graph; min-label propagation runs
+    Rows of one claim number are one node, named by its smallest id. Among the nodes
+    that share a SEI, protocol or id, the smallest stands for the shared value, so
+    only nodes that share one with another node, as pairs of ids, take part in the
+    rounds that follow. These form a bipartite graph; min-label propagation runs
     over it with joins and partial aggregates until no label changes. Each
     round's labels are checkpointed to the shared folder, so the lineage stays
     short and a lost executor costs only the current round.
     """
+    id_key = F.concat(F.lit("i\u0001"), F.col("id"))
     claim_key = F.concat(F.lit("c\u0001"), F.col("debtor"), F.lit("\u0001"), F.col("claim_no"))
     sei_key = F.when(F.col("sei") != F.lit(layout.NO_SEI), F.concat(F.lit("s\u0001"), F.col("sei")))
     prot_key = F.when(F.col("protocol") != F.lit(layout.NO_PROTOCOL), F.concat(F.lit("p\u0001"), F.col("protocol")))
-    edges = storage.materialize(
-        base.select("id", F.explode(F.array(claim_key, sei_key, prot_key)).alias("key")).where(F.col("key").isNotNull())
+    rows = base.where(F.col("id").isNotNull()).select(
+        "id", F.coalesce(claim_key, id_key).alias("claim"), F.array(id_key, sei_key, prot_key).alias("keys")
     )
-    labels = base.select("id", F.col("id").alias("label"))
+    nodes = storage.materialize(rows.join(rows.groupBy("claim").agg(F.min("id").alias("node")), "claim").drop("claim"))
+    keyed = nodes.select("node", F.explode("keys").alias("shared")).where(F.col("shared").isNotNull()).distinct()
+    first = keyed.groupBy("shared").agg(F.min("node").alias("key"))
+    pairs = storage.materialize(
+        keyed.join(first, "shared").where(F.col("node") != F.col("key")).select(F.col("node").alias("id"), "key").distinct()
+    )
+    edges = pairs.unionByName(pairs.select(F.col("key").alias("id"), "key").distinct())
+    labels = edges.select("id", F.col("id").alias("label")).distinct()
     while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         new = (
@@ -182,6 +193,8 @@ def claim_identity_components(base: DataFrame) -> DataFrame:
         labels = new.select("id", "label")
         if changed == 0:
             break
+    found = labels.withColumnRenamed("id", "node")
+    labels = nodes.select("id", "node").join(found, "node", "left").select("id", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("component_id"), F.col("component_size").cast("bigint")

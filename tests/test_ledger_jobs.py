@@ -138,6 +138,18 @@ def test_identity_components_match_union_find(spark):
     assert got == want
 
 
+def test_identity_rounds_carry_only_linked_claims(spark, monkeypatch):
+    alone = [(i, "d", f"c{i}", f"s{i}", f"p{i}") for i in range(100, 200)] + [(i, "d", "c100", "s100", "p100") for i in range(200, 300)]
+    linked = [(1, "d", "a", "x", "SEM_PROTOCOLO"), (2, "d", "b", "x", "y"), (3, "e", "a", "SEM_SEI", "y"), (4, "e", "a", "SEM_SEI", "z")]
+    base = spark.createDataFrame(alone + linked, "id long, debtor string, claim_no string, sei string, protocol string")
+    written = []
+    keep = claims.storage.materialize
+    monkeypatch.setattr(claims.storage, "materialize", lambda df, *job: written.append(keep(df, *job)) or written[-1])
+    got = {r.id: (r.component_id, r.component_size) for r in claims.claim_identity_components(base).collect()}
+    assert got == {i: (1, 4) for i in range(1, 5)} | {i: (i, 1) for i in range(101, 200)} | {i: (100, 101) for i in (100, *range(200, 300))}
+    assert max(table.count() for table in written[1:]) <= 4
+
+
 def test_quantiles_exact_for_small_entities(spark):
     base = jobs._base(spark, tables_dir("0.01"))
     canon = claims.canonical_claims(base)
