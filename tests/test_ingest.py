@@ -239,3 +239,12 @@ def test_profile_fields_without_a_value_read_as_not_available(spark, monkeypatch
     got = capture_jobs.attach_entity_profile(spark, "unused").collect()
     assert len(got) == 4
     assert {(r.principal_debtor, r.small_claim_law) for r in got} == {("Estado de Teste", "N/A")}
+
+
+def test_latest_capture_of_a_slot_is_found_after_dealing_out_by_slot(spark):
+    rows = [(1, "e", "2024-01-01", 1, "old"), (1, "e", "2024-01-02", 2, "new"), (1, "e", "2024-01-02", 1, "same day"), (2, None, "2024-01-01", 3, "lost")]
+    captures = spark.createDataFrame(rows, "slot int, entity string, captured_at string, snapshot_id long, text string")
+    found = ingest.latest(captures, ["slot", "entity"], F.col("text"))
+    assert [tuple(r) for r in found.collect()] == [(1, "e", "new")]
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
