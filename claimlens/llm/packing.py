@@ -15,7 +15,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from claimlens.llm import bpe
 TASK_BYTES = 64_000_000  # text that one task packs at most, but for chance and very long documents
 GROUP_CHARS = 4_000_000  # text encoded and packed at a time
 CACHED_CHUNKS = 600_000  # encoded chunks that a Python worker remembers
+BETWEEN = b"\xff" * 4  # stands between the ids of two chunks; never an id, nor part of two
 
 
 class Encoder:
@@ -45,32 +46,29 @@ class Encoder:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.by_word = bool(spec["model"].get("end_of_word_suffix"))
         self.chunks: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {" ": BETWEEN}
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
             self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
             self.closes[[i for t, i in vocabulary.items() if t.endswith(spec["model"]["end_of_word_suffix"])]] = True
-            self.pattern = regex.compile(bpe.Codec.split_pattern(spec))
+            self.pattern = regex.compile(f"{bpe.Codec.split_pattern(spec)}| ")
             self.newer = frozenset(map(chr, bpe.newer_letters()))
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Encode new chunks. Their new pieces go through the library as one text; word ends tell them apart."""
-        plain = self.newer.isdisjoint("".join(chunks))
-        find = self.pattern.findall if plain else partial(bpe.split_pieces, self.pattern)
-        split = dict(zip(chunks, map(find, chunks)))
-        new = list(set(filterfalse(self.pieces.__contains__, chain.from_iterable(split.values()))))
+        text = " ".join(chunks)
+        find = self.pattern.findall if self.newer.isdisjoint(text) else partial(bpe.split_pieces, self.pattern)
+        split = find(text)  # with the spaces between chunks
+        new = list(set(filterfalse(self.pieces.__contains__, split)))
         if new:
             ids = np.frombuffer(self.whole(" ".join(new)), np.uint32)
-            stops = (np.flatnonzero(self.closes[ids]) + 1) * 4
-            data, start = ids.tobytes(), 0
-            for piece, stop in zip(new, stops.tolist(), strict=True):
-                self.pieces[piece] = data[start:stop]
-                start = stop
-        for chunk, parts in split.items():
-            self.chunks[chunk] = self.pieces[parts[0]] if len(parts) == 1 else b"".join([self.pieces[p] for p in parts])
+            stops = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            self.pieces.update(zip(new, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+        self.chunks.update(zip(chunks, b"".join(map(self.pieces.__getitem__, split)).split(BETWEEN), strict=True))
         for long in [p for p in new if len(p) > bpe.LONGEST_CACHED]:  # these would fill the memory
             del self.pieces[long]
 
@@ -78,16 +76,22 @@ class Encoder:
         """The ids of each text as packed 32-bit integers."""
         if not self.by_word:
             return list(map(self.whole, texts))
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-            self.pieces.clear()
         split = [None if any(s in t for s in self.special) else bpe.plain_chunks(t) for t in texts]
-        new = set(filterfalse(self.chunks.__contains__, chain.from_iterable(filter(None, split))))
-        self.learn(new)
-        ids = [self.whole(t) if c is None else b"".join(map(self.chunks.__getitem__, c)) for t, c in zip(texts, split)]
+        every = list(chain.from_iterable(filter(None, split)))
+        found = list(map(self.chunks.get, every))
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        new = list({every[i] for i in unknown})
+        if new:
+            self.learn(new)
+        for i in unknown:
+            found[i] = self.chunks[every[i]]
+        if len(self.chunks) > CACHED_CHUNKS:  # frequent chunks are among the last ones
+            self.chunks = dict(zip(every, found))
+            self.pieces = {" ": BETWEEN}
         for long in [c for c in new if len(c) > bpe.LONGEST_CACHED]:
             del self.chunks[long]
-        return ids
+        rest = iter(found)
+        return [self.whole(t) if c is None else b"".join(islice(rest, len(c))) for t, c in zip(texts, split)]
 
 
 @lru_cache(maxsize=2)

@@ -88,6 +88,16 @@ def test_long_strings_are_not_remembered():
     assert long not in codec.chunks and long not in encoder.chunks and long not in encoder.pieces
 
 
+def test_a_full_encoder_keeps_the_words_of_the_last_texts(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 3)
+    encoder = packing.Encoder(library().to_str())
+    for text in ["some birds don't sing", "old birds sing, most don't"]:
+        assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == library().encode(text, add_special_tokens=False).ids
+    assert encoder.chunks.keys() == {"old", "birds", "sing,", "most", "don't"}
+    encoder.encode(["old trees"])
+    assert encoder.chunks.keys() == {"old", "trees"}
+
+
 @pytest.mark.parametrize("n", [1, 5, 40, 3_000])
 def test_skip_list_finds_each_unit(n):
     random.seed(n)
