@@ -69,14 +69,18 @@ def padded(keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return sequence, rows
 
 
-def levels(sequence: np.ndarray, rows: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(n, keys, first n-1 words, last n-1 words, rows) of the n-grams for n = 1 to order."""
-    yield 1, sequence, np.zeros_like(sequence), sequence, rows
+def levels(sequence: np.ndarray, rows: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """(n, keys, [first n-1 words, last n-1 words], rows) of the n-grams for n = 1 to order.
+
+    Who doesn't need the words may empty that list to make room.
+    """
+    yield 1, sequence, [], rows
     for n in range(2, order + 1):
         same = rows[1:] == rows[:-1]
-        first, last, rows = sequence[:-1][same], sequence[1:][same], rows[1:][same]
-        sequence = mix(first * PARTS + last)
-        yield n, sequence, first, last, rows
+        ends = [sequence[:-1][same], sequence[1:][same]]
+        rows = rows[1:][same]
+        sequence = mix(ends[0] * PARTS + ends[1])
+        yield n, sequence, ends, rows
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -90,7 +94,9 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
             held += len(found)
             if held >= CHUNK_TOKENS:
                 parts, ids, keys, sizes, held = (ids, keys, sizes), [], [], [], 0
+                del found
                 yield chunk_of(*parts)
+                pa.default_memory_pool().release_unused()
     if ids:
         yield chunk_of(ids, keys, sizes)
 
@@ -109,6 +115,29 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
     return whole
 
 
+def starts_of(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, np.int64)
+
+
+def union(sets: Iterator[np.ndarray]) -> np.ndarray:
+    """The sorted distinct keys of all sets, of which few are held at a time."""
+    known, held, size = np.empty(0, np.uint64), [], 0
+
+    def merged() -> np.ndarray:
+        every = joined([known, *held])
+        every.sort()
+        return every[starts_of(every)]
+
+    for keys in sets:
+        held.append(keys)
+        size += len(keys)
+        if size > len(known):
+            known, size = merged(), 0
+            held.clear()
+    return merged()
+
+
 def pack(values: np.ndarray) -> bytes:
     return len(values).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
 
@@ -156,19 +185,28 @@ def by_bucket(sorted_keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, in
     return zip(buckets[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(buckets)])
 
 
-def pack_block(first: np.ndarray, last: np.ndarray, times: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
-    """The sorted distinct parts, each n-gram's places of its first and last part there, and its count."""
-    parts = np.unique(np.concatenate([first, last]))
-    pairs = np.searchsorted(parts, first).astype(np.uint64) << np.uint64(32)
-    pairs |= np.searchsorted(parts, last).astype(np.uint64)
+def pack_block(parts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, times: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """The parts in use, each n-gram's places of its first and last part there, and its count.
+
+    `firsts` and `lasts` are places in `parts`, which are sorted and distinct.
+    """
+    used = np.zeros(len(parts), bool)
+    used[firsts] = used[lasts] = True
+    place = np.cumsum(used, dtype=np.uint32) - np.uint32(1)
+    pairs = place[firsts].astype(np.uint64) << np.uint64(32)
+    pairs |= place[lasts]
     order = np.argsort(pairs)
     pairs = pairs[order]
-    firsts = np.diff(pairs >> np.uint64(32), prepend=np.uint64(0))
-    return pack_sorted(parts), pack_small(firsts.astype("<u4")), pack_small(pairs.astype("<u4")), pack_small(times[order].astype("<i8"))
+    counts = pack_small(times[order].astype("<i8"))
+    del order
+    lasts = pack_small(pairs.astype("<u4"))
+    pairs >>= np.uint64(32)
+    firsts = np.diff(pairs.astype("<u4"), prepend=np.uint32(0))
+    return pack_sorted(parts[used]), pack_small(firsts), lasts, counts
 
 
 def unpack_block(block: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    firsts = unpack_small(block["first"], "<u4").cumsum(dtype=np.int64)
+    firsts = unpack_small(block["first"], "<u4").cumsum(dtype=np.uint32)
     return unpack_sorted(block["parts"]), firsts, unpack_small(block["last"], "<u4"), unpack_small(block["times"], "<i8")
 
 
@@ -179,23 +217,30 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
     seen n times, which the discounts need; those under `min_count` are only there.
     """
 
-    def packed(n: int, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple]:
-        found, at, times = np.unique(grams, return_index=True, return_counts=True)
+    def packed(n: int, grams: np.ndarray, ends: list[np.ndarray]) -> list[tuple]:
+        at = np.argsort(grams)
+        found = grams[at]
+        starts = starts_of(found)
+        found, at, times = found[starts], at[starts], np.diff(starts, append=len(grams))
+        del starts
         out = []
         for b, i, j in by_bucket(found, bits):
             if n == 1:
                 block = pack_sorted(found[i:j]), None, None, pack_small(times[i:j].astype("<i8"))
             else:
-                block = pack_block(first[at[i:j]], last[at[i:j]], times[i:j])
+                parts, places = np.unique(np.concatenate([words[at[i:j]] for words in ends]), return_inverse=True)
+                block = pack_block(parts, places[: j - i], places[j - i :], times[i:j])
             out.append((b, n, *block))
         return out
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, bounds in chunks(batches):
-            for n, grams, first, last, _ in levels(*padded(keys, bounds), order):
-                if out := packed(n, grams, first, last):
+            found = levels(*padded(keys, bounds), order)
+            del keys, bounds
+            for n, grams, ends, _ in found:
+                if out := packed(n, grams, ends):
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), COUNTED)], schema=COUNTED)
-            del keys, bounds, grams, first, last, out  # before the next chunk is read
+            del found, grams, ends, out, _  # before the next chunk is read
 
     def total(messages: pa.Table) -> pa.Table:
         bucket, level = messages["bucket"][0].as_py(), messages["level"][0].as_py()
@@ -203,28 +248,31 @@ def count_grams(docs: DataFrame, order: int, bits: int, min_count: int) -> DataF
             grams = np.concatenate([unpack_sorted(x.as_py()) for x in messages["parts"]])
             times = np.concatenate([unpack_small(x.as_py(), "<i8") for x in messages["times"]])
         else:
+            every = union(unpack_sorted(x.as_py()) for x in messages["parts"])
             found = [], [], [], []
             for i in range(len(messages)):
                 parts, firsts, lasts, times = unpack_block(messages.slice(i, 1).to_pylist()[0])
-                first, last = parts[firsts], parts[lasts]
-                for column, values in zip(found, (first, last, times, mix(first * PARTS + last))):
+                place = np.searchsorted(every, parts).astype(np.uint32)  # half as large as the parts themselves
+                grams = mix(parts[firsts] * PARTS + parts[lasts])
+                for column, values in zip(found, (place[firsts], place[lasts], times.astype(np.uint32), grams)):
                     column.append(values)
-            first, last, times, grams = map(joined, found)
+            firsts, lasts, times, grams = map(joined, found)
         by_key = np.argsort(grams)
         grams = grams[by_key]
-        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-        n = np.add.reduceat(times[by_key], starts)
+        starts = starts_of(grams)
+        grams = grams[starts] if level == 1 else None  # those of longer n-grams follow from their parts
+        n = np.add.reduceat(times[by_key], starts, dtype=np.int64)
         if level == 1:
-            rows = {"gram": grams[starts].view(np.int64), "n": n, "types": np.ones(len(n), np.int64)}
+            rows = {"gram": grams.view(np.int64), "n": n, "types": np.ones(len(n), np.int64)}
             return table_of(TOTALS, len(n), level=np.full(len(n), 1, np.int32), **rows)
         counts, types = np.unique(n[n <= DISCOUNTED + 1], return_counts=True)
         spread = table_of(TOTALS, len(counts), level=np.full(len(counts), level, np.int32), n=counts, types=types)
         at, n = by_key[starts][n >= min_count], n[n >= min_count]
         if not len(n):
             return spread
-        first, last = first[at], last[at]
-        del grams, by_key, times, starts, at  # packing needs the room
-        block = dict(zip(("parts", "first", "last", "times"), ([x] for x in pack_block(first, last, n))))
+        firsts, lasts = firsts[at], lasts[at]
+        del by_key, times, starts, at  # packing needs the room
+        block = dict(zip(("parts", "first", "last", "times"), ([x] for x in pack_block(every, firsts, lasts, n))))
         return pa.concat_tables([spread, table_of(TOTALS, 1, level=[level], bucket=[bucket], size=[len(n)], **block)])
 
     sent = "bucket int, level int, parts binary, first binary, last binary, times binary"
@@ -393,7 +441,11 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
         for number, (ids, keys, bounds) in enumerate(chunks(batches)):
             chunk, size = task + number, len(ids)
             sums = {"id": ids, "every": np.diff(bounds) + 1}
-            for n, grams, _, _, rows in levels(*padded(keys, bounds), order):
+            found = levels(*padded(keys, bounds), order)
+            del keys, bounds
+            for n, grams, ends, rows in found:
+                if n == order:
+                    ends.clear()
                 if n == 1:
                     grams, rows = grams[grams != START], rows[grams != START]
                 known, value, count = frequent[n]
@@ -412,7 +464,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 del by_key
                 out = []
                 for b, i, j in by_bucket(grams, bits):
-                    starts = np.flatnonzero(np.concatenate([[True], grams[i + 1 : j] != grams[i : j - 1]]))
+                    starts = starts_of(grams[i:j])
                     runs = np.diff(np.append(starts, j - i)).astype("<u4")
                     out.append((chunk, b, n, size, pack_sorted(grams[i:j][starts]), pack_small(runs), pack_small(rows[i:j]), None))
                 if n == order:  # what is known here travels with a bucket that only carries it
@@ -423,7 +475,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     out.append((chunk, 2**bits + number % 2**bits, 0, size, None, None, None, sink.getvalue().to_pybytes()))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), ASKED)], schema=ASKED)
-            del ids, keys, bounds, grams, rows, out  # before the next chunk is read
+            del ids, found, grams, rows, out  # before the next chunk is read
 
     def pack_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -441,21 +493,24 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), VALUES)], schema=VALUES)
 
     def open_values(stored: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys, values and counts of a packed row or a block."""
+        """Keys, values and counts of a packed row or a block; only the counts of words are asked for."""
         if stored["grams"]:
             return unpack_sorted(stored["grams"]), unpack_small(stored["value"], "<f8"), unpack_small(stored["n"], "<i8")
         parts, firsts, lasts, times = unpack_block(stored)
         before, after = unpack_repeated(stored["before"], "<f8"), unpack_repeated(stored["after"], "<f8")
         value = np.log10(less(times, discount)) + before[firsts] + after[lasts]
-        return mix(parts[firsts] * PARTS + parts[lasts]), value, times
+        del before, after, times
+        return mix(parts[firsts] * PARTS + parts[lasts]), value, np.empty(0, np.int64)
 
     def answer(messages: pa.Table, values: pa.Table) -> pa.Table:
         tables = {}
         for n in set(values["level"].to_pylist()):
             found = [open_values(x) for x in values.filter(pc.equal(values["level"], n)).to_pylist()]
-            grams, value, count = map(np.concatenate, zip(*found))
+            grams, value, count = (joined(list(column)) for column in zip(*found))
+            del found
             by_key = np.argsort(grams)
-            tables[n] = grams[by_key], value[by_key], count[by_key]
+            tables[n] = grams[by_key], value[by_key], count[by_key] if n == 1 else count
+            del grams, value, count, by_key
         none = np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64)
         out = []
         chunk_at, level_at = messages["chunk"].to_pylist(), messages["level"].to_pylist()

@@ -90,6 +90,17 @@ def test_chunks_hold_their_words_once():
     assert held < 1.5 * keys.nbytes
 
 
+def test_union_of_key_sets_holds_few_of_them_at_a_time():
+    keys = np.arange(100_000, dtype=np.uint64)
+    tracemalloc.start()
+    every = katz.union(keys + np.uint64(i) for i in range(60))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert every.tolist() == list(range(100_059))
+    assert peak < 10 * keys.nbytes  # all sets together take 60 times as much
+    assert len(katz.union(iter([]))) == 0
+
+
 def test_repeated_numbers_are_packed_once():
     values = np.random.default_rng(1).choice(np.random.default_rng(2).normal(size=50), 10_000)
     packed = katz.pack_repeated(values)
